@@ -26,7 +26,7 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
     counts = (distinct_orders(orders)
               .groupBy(C.clean_status("order_status").alias("order_status"))
               .agg(F.count(F.lit(1)).alias("orders")))
-    total = F.sum("orders").over(Window.partitionBy())
+    total = counts.select(F.sum("orders")).scalar()
     return (counts.withColumn("pct", C.pct(F.col("orders"), total))
             .orderBy(F.desc("orders"), "order_status"))
 
@@ -59,10 +59,10 @@ def revenue_summary(orders: DataFrame, items: DataFrame, payments: DataFrame,
     sellers = (distinct_items(items)
                .join(distinct_orders(orders).select("order_id"), "order_id",
                      "left_semi")
-               .agg(F.count_distinct("seller_id").alias("sellers")))
-    return per_order.crossJoin(sellers).select(
+               .select(F.count_distinct("seller_id")).scalar())
+    return per_order.select(
         "gmv", "orders", "mean_order_value", "median_order_value",
-        "customers", "sellers",
+        "customers", sellers.alias("sellers"),
         C.ratio(F.col("_master_rows"), F.col("orders"))
         .alias("items_per_order"))
 
@@ -204,13 +204,12 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         C.money(F.sum("payment_value")).alias("total_value"),
         F.avg(C.money("payment_value")).alias("mean_value"))
-    everything = Window.partitionBy()
+    all_orders = per_type.select(F.sum("orders")).scalar()
+    all_value = per_type.select(F.sum("total_value")).scalar()
     return per_type.select(
         "payment_type", "orders", "total_value", "mean_value",
-        C.pct(F.col("orders"), F.sum("orders").over(everything))
-        .alias("order_share_pct"),
-        C.pct(F.col("total_value"), F.sum("total_value").over(everything))
-        .alias("value_share_pct"))
+        C.pct(F.col("orders"), all_orders).alias("order_share_pct"),
+        C.pct(F.col("total_value"), all_value).alias("value_share_pct"))
 
 
 def payment_mix_by_value(orders: DataFrame, payments: DataFrame,
@@ -219,10 +218,9 @@ def payment_mix_by_value(orders: DataFrame, payments: DataFrame,
     order value and among those at or below the lower one."""
     typed = typed_order_values(orders, payments).withColumn(
         "value", C.money("payment_value"))
-    q = typed.agg(F.percentile("value", [low, high]).alias("_q"))
-    banded = typed.crossJoin(F.broadcast(q)).select(
-        "value", "payment_type",
-        F.col("_q")[0].alias("q_low"), F.col("_q")[1].alias("q_high"))
+    q = typed.select(F.percentile("value", [low, high])).scalar()
+    banded = typed.select("value", "payment_type",
+                          q[0].alias("q_low"), q[1].alias("q_high"))
     high_rows = banded.filter(F.col("value") > F.col("q_high")).select(
         F.lit("high").alias("band"), F.col("q_high").alias("threshold"),
         "payment_type")
@@ -267,15 +265,15 @@ def lorenz_curve(items: DataFrame, buckets: int = 64) -> DataFrame:
     step holds all sellers in one task.
     """
     rev = seller_revenue(items).withColumn("revenue", C.money("_revenue"))
-    totals = rev.agg(F.count(F.lit(1)).alias("_n"),
-                     F.sum("_revenue").alias("_total"))
+    n = rev.select(F.count(F.lit(1))).scalar()
+    total = rev.select(F.sum("_revenue")).scalar()
     ranked = running_totals(
         rev, "revenue", [F.col("revenue"), F.col("seller_id")],
         {"_running": F.col("_revenue")}, buckets=buckets)
-    return ranked.crossJoin(F.broadcast(totals)).select(
+    return ranked.select(
         "seller_id", "position", "revenue",
-        C.ratio(F.col("_running"), F.col("_total")).alias("cum_revenue_share"),
-        C.ratio(F.col("position"), F.col("_n")).alias("seller_share"))
+        C.ratio(F.col("_running"), total).alias("cum_revenue_share"),
+        C.ratio(F.col("position"), n).alias("seller_share"))
 
 
 def gini(lorenz: DataFrame) -> DataFrame:
@@ -301,12 +299,11 @@ def pareto_shares(lorenz: DataFrame, revenue: float = 0.8,
     """Share of sellers that earns ``revenue`` of the total (from the first
     point whose cumulative share reaches ``1 - revenue``) and the revenue
     share of the top ``top`` fraction of sellers."""
-    n_rows = lorenz.agg(F.count(F.lit(1)).alias("sellers"),
-                        F.sum("revenue").alias("_total"))
-    j = lorenz.crossJoin(F.broadcast(n_rows)).withColumn(
+    n = lorenz.select(F.count(F.lit(1))).scalar()
+    j = lorenz.withColumn("sellers", n).withColumn(
         "_k", F.floor(F.lit(top) * F.col("sellers")))
     return j.agg(
-        F.first("sellers").alias("sellers"),
+        F.count(F.lit(1)).alias("sellers"),
         (F.lit(1.0) - F.min(F.when(F.col("cum_revenue_share")
                                    >= F.lit(round(1.0 - revenue, 12)),
                                    F.col("seller_share"))))
@@ -314,4 +311,4 @@ def pareto_shares(lorenz: DataFrame, revenue: float = 0.8,
         F.coalesce(C.ratio(
             F.sum(F.when(F.col("position") > F.col("sellers") - F.col("_k"),
                          F.col("revenue"))),
-            F.first("_total")), F.lit(0.0)).alias("top_decile_revenue_share"))
+            F.sum("revenue")), F.lit(0.0)).alias("top_decile_revenue_share"))

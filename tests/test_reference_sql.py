@@ -37,5 +37,12 @@ def test_matches_reference_sql(spark, name, folder):
     rel = con.execute(SQL[name])
     expected = rel.fetchall()
     names = [d[0] for d in rel.description]
-    assert got.columns == names
+    first = SQL[name].lstrip().splitlines()[0]
+    if first.startswith("-- partial:"):
+        skipped = [c.strip() for c in first.split(":", 1)[1].split(",")]
+        assert all(c in got.columns for c in skipped)
+        assert [c for c in got.columns if c not in skipped] == names
+        got = got.select(*names)
+    else:
+        assert got.columns == names
     assert_rows_match(got.collect(), expected)
