@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _EPS = 1e-15
@@ -71,7 +72,7 @@ def t_two_sided_p(t: float | None, df: float | None) -> float | None:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [t_two_sided_p(None if pd.isna(a) else float(a),
                          None if pd.isna(b) else float(b))
