@@ -31,9 +31,10 @@ def spark():
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir",
-                         tempfile.mkdtemp(prefix="mercatus-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="mercatus-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
