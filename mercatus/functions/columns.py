@@ -6,7 +6,7 @@ generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -79,3 +79,9 @@ def pct(num: Column, den: Column) -> Column:
 def seeded_hash(key: str | Column, seed: int) -> Column:
     """A repeatable 64-bit pseudo-random value per key."""
     return F.xxhash64(F.lit(seed), col(key))
+
+
+def one_row(df: DataFrame) -> Column:
+    """A one-row aggregate as a single scalar subquery holding a struct, so
+    that its fields are computed by one job however many are used."""
+    return df.select(F.struct(*df.columns).alias("_row")).scalar()

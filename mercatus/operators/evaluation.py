@@ -64,7 +64,8 @@ def score_counts(scored: DataFrame, score: str = "score",
 def _totals(counts: DataFrame):
     t = counts.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
                    F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
-    return t.select("P").scalar(), t.select("N").scalar()
+    row = C.one_row(t)
+    return row["P"], row["N"]
 
 
 def roc_auc(scored: DataFrame, score: str = "score") -> DataFrame:

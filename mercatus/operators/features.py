@@ -199,19 +199,19 @@ def feature_medians(base: DataFrame,
     """Per feature: non-null count, exact median, and the mean and
     population deviation after filling nulls with the median."""
     cols = base.select(*[F.col(f).cast("double").alias(f) for f in features])
-    meds = cols.agg(*[F.median(f).alias(f) for f in features])
+    first = C.one_row(cols.agg(*[
+        F.struct(F.median(f).alias("median"), F.count(f).alias("n")).alias(f)
+        for f in features]))
     filled = cols.select(*[
-        F.coalesce(F.col(f), meds.select(f).scalar()).alias(f)
-        for f in features])
-    stats = filled.agg(*[
+        F.coalesce(F.col(f), first[f]["median"]).alias(f) for f in features])
+    stats = C.one_row(filled.agg(*[
         F.struct(F.avg(f).alias("mean"),
-                 F.stddev_pop(f).alias("sd")).alias(f) for f in features])
-    counts = cols.agg(*[F.count(f).alias(f) for f in features])
+                 F.stddev_pop(f).alias("sd")).alias(f) for f in features]))
     rows = [F.struct(F.lit(f).alias("feature"),
-                     counts.select(f).scalar().alias("non_null"),
-                     meds.select(f).scalar().alias("median"),
-                     stats.select(f"{f}.mean").scalar().alias("mean"),
-                     stats.select(f"{f}.sd").scalar().alias("stddev_pop"))
+                     first[f]["n"].alias("non_null"),
+                     first[f]["median"].alias("median"),
+                     stats[f]["mean"].alias("mean"),
+                     stats[f]["sd"].alias("stddev_pop"))
             for f in features]
     spark = base.sparkSession
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")) \
@@ -221,9 +221,9 @@ def feature_medians(base: DataFrame,
 def impute_medians(raw: DataFrame, features: Sequence[str] = FEATURES
                    ) -> DataFrame:
     """Fill each feature's nulls with its exact median over all rows."""
-    meds = raw.agg(*[F.median(f).alias(f) for f in features])
+    meds = C.one_row(raw.agg(*[F.median(f).alias(f) for f in features]))
     return raw.select(
-        "order_id", *[F.coalesce(F.col(f), meds.select(f).scalar()).alias(f)
+        "order_id", *[F.coalesce(F.col(f), meds[f]).alias(f)
                       for f in features], "is_late")
 
 
@@ -248,9 +248,8 @@ def class_weights(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_late") == 1).alias("p"),
         F.count_if(F.col("is_late") != 1).alias("q"))
-    n = counts.select("n").scalar()
-    p = counts.select("p").scalar()
-    q = counts.select("q").scalar()
+    k = C.one_row(counts)
+    n, p, q = k["n"], k["p"], k["q"]
     valid = (p > 0) & (q > 0)
     own = F.when(F.col("is_late") == 1, p).otherwise(q)
     return labelled.select(

@@ -3,12 +3,21 @@ scores, training, attributions and scoring of delivery requests."""
 
 from __future__ import annotations
 
+import math
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import attribution as A
 from ..operators import evaluation as E
 from ..operators import features as X
+from ..operators import model as M
+from ..session import ensure_checkpoint_dir
+from ..sources.store import commit, current_path, read_current, write_version
 from ..sources.tables import Tables
+from .quality_jobs import output_base
 from .settings import SETTINGS
 
 
@@ -99,3 +108,88 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return X.request_features(t["delivery_requests"], t)
+
+
+# Training rows per partition of the model input.  Boosting runs several
+# jobs per tree, so partitions are sized by data volume: few large tasks per
+# pass, many concurrent fits.
+ROWS_PER_PARTITION = 500_000
+
+
+def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, fold and class weights of every training order, written
+    once below the shared folder and read back (so that every fit reads the
+    same rows and lineage stays short)."""
+    ensure_checkpoint_dir(spark)
+    base = _base(spark, tables_dir).checkpoint()
+    labelled = X.training_orders(base)
+    table = (X.impute_medians(X.raw_features(base))
+             .join(X.stratified_folds(labelled).drop("is_late"), "order_id")
+             .join(X.class_weights(labelled).drop("is_late"), "order_id"))
+    path = output_base(spark, tables_dir, "training_table")
+    write_version(table, path)
+    return read_current(spark, path)
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    rows = df.count()
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def train_late_delivery_model(spark: SparkSession,
+                              tables_dir: str) -> DataFrame:
+    """Out-of-fold scores of the baseline and of the chosen boosted
+    configuration per training order; the chosen configuration and the
+    baseline are refitted on all rows and saved with the scaler."""
+    table = training_table(spark, tables_dir)
+    data = _sized(M.model_input(table))
+    try:
+        configs = M.BOOSTED_CONFIGS
+        scores, _ = M.out_of_fold(data, configs=configs)
+        oof_path = output_base(spark, tables_dir, "out_of_fold_scores")
+        write_version(scores, oof_path)
+        scores = read_current(spark, oof_path)
+        best, aucs = M.choose_config(scores, configs)
+        chosen = configs[best]
+        final = M.boosted(chosen).fit(data)
+        baseline = M.logistic(data.count()).fit(data)
+        model_base = output_base(spark, tables_dir, "late_model")
+        version = f"v-{uuid.uuid4().hex}"
+        M.save_models(f"{model_base}/{version}", final, baseline,
+                      M.scaler_stats(table))
+        commit(spark, model_base, version,
+               {"chosen": M.config_name(chosen), "oof_auc": aucs})
+    finally:
+        data.unpersist()
+    return scores.select(
+        "order_id", "is_late", "fold", "baseline_score",
+        F.col(f"score_{best}").alias("model_score"),
+        F.lit(M.config_name(chosen)).alias("chosen_config"))
+
+
+def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the current saved model of this input folder, trained first
+    when none has been saved."""
+    model_base = output_base(spark, tables_dir, "late_model")
+    path = current_path(spark, model_base)
+    if path is None:
+        train_late_delivery_model(spark, tables_dir)
+        path = current_path(spark, model_base)
+    return path
+
+
+def score_delivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = M.load_boosted(saved_model_path(spark, tables_dir))
+    feats = request_features(spark, tables_dir)
+    return M.score_requests(model, X.request_model_rows(feats), feats,
+                            SETTINGS.risk_edges)
+
+
+def feature_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHAP values of the saved boosted model for every training order."""
+    path = saved_model_path(spark, tables_dir)
+    nodes, weights = M.read_tree_nodes(spark, path)
+    table = read_current(spark, output_base(spark, tables_dir,
+                                            "training_table"))
+    return A.attributions(table, nodes, weights, X.FEATURES)
