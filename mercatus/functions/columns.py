@@ -85,3 +85,21 @@ def one_row(df: DataFrame) -> Column:
     """A one-row aggregate as a single scalar subquery holding a struct, so
     that its fields are computed by one job however many are used."""
     return df.select(F.struct(*df.columns).alias("_row")).scalar()
+
+
+# Most rows a table read from files may have to be broadcast to every
+# executor; larger tables are joined by shuffle.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    For lookup tables read from files (translations, coordinates): their
+    size is checked by counting at most ``max_rows + 1`` rows, and a larger
+    table is left to the planner, which shuffles both sides (or broadcasts
+    under adaptive execution's measured size threshold)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

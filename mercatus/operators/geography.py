@@ -250,9 +250,11 @@ def region_metric_features(regions: DataFrame, revenue: DataFrame,
 def state_map_points(scorecard: DataFrame, centroids: DataFrame) -> DataFrame:
     """Scorecard rows with the state's coordinates; unknown states at (0, 0).
 
-    The coordinate list is a fixed table of one row per state."""
+    The coordinate list has one row per state; it is broadcast once its size
+    is checked."""
     c = centroids.select(F.col("state").alias("customer_state"), "lat", "lon")
-    return scorecard.join(F.broadcast(c), "customer_state", "left").select(
+    return scorecard.join(C.broadcast_if_small(c), "customer_state",
+                          "left").select(
         "customer_state", "gmv", "orders", "late_rate",
         F.coalesce(F.col("lat"), F.lit(0.0)).alias("lat"),
         F.coalesce(F.col("lon"), F.lit(0.0)).alias("lon"))

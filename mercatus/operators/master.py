@@ -7,9 +7,10 @@ review, delivery timing) repeat on every item row of the order.
 Plan shape: all ``order_id`` joins run first on one hash partitioning of
 ``order_id`` (orders deduplicated by key, items repartitioned by order before
 their own duplicate removal, payments and reviews reduced per order), then the
-dimension joins.  Dimensions of fixed size are broadcast explicitly; the
-others are left to adaptive execution, which broadcasts them only under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins them.
+dimension joins.  Small lookup tables are broadcast explicitly once their
+row count is checked; the others are left to adaptive execution, which
+broadcasts them only under ``spark.sql.autoBroadcastJoinThreshold`` and
+otherwise sort-merge joins them.
 """
 
 from __future__ import annotations
@@ -180,7 +181,7 @@ def translate_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     t = names.select(
         F.col("product_category_name").alias("_cat"),
         F.col("product_category_name_english").alias("_eng"))
-    joined = products.join(F.broadcast(t),
+    joined = products.join(C.broadcast_if_small(t),
                            products["product_category_name"] == t["_cat"],
                            "left")
     return (joined
