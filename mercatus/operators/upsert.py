@@ -1,12 +1,12 @@
 """Merging batches of new or changed orders into the written order master.
 
-The master is stored as one folder per purchase year; a commit record lists
-the current folder of every year and the batches applied so far.  Merging a
+The master is stored as one folder per purchase month; a commit record lists
+the current folder of every month and the batches applied so far.  Merging a
 batch replaces every master row of each order the batch touches: only the
-years that hold old or new rows of those orders are rewritten (as new
-folders), the other years keep their folders, and the new state becomes
-visible with one atomic commit.  Applying the same batch again gives the
-same rows.
+months that hold old or new rows of those orders are rewritten (as new
+folders), the other months keep their folders, and the new state becomes
+visible with one atomic commit.  A batch of new orders rewrites one month,
+not the whole table; applying the same batch again gives the same rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from ..sources.store import commit, latest_commit
 from .master import MASTER_COLUMNS
 
+# The master column whose value names a row's folder: the purchase month.
+PART_COLUMN = "order_month"
+
 
 def master_state(spark: SparkSession, base: str) -> dict:
     return latest_commit(spark, base) or {"parts": {}, "applied": []}
@@ -39,24 +42,33 @@ def merge_by_order(spark: SparkSession, base: str, batch_master: DataFrame,
     rows built from the batch) and record ``batch_key`` as applied."""
     state = master_state(spark, base)
     parts = dict(state["parts"])
-    rows = batch_master.select(*MASTER_COLUMNS)
+    # The batch is written once and read back, so the steps below (touched
+    # months, touched orders, the rows of each month) scan the written batch
+    # instead of rebuilding it from the raw tables; the folder stays as the
+    # record of what the batch held.
+    staged = f"{base}/_batches/v-{uuid.uuid4().hex}"
+    batch_master.select(*MASTER_COLUMNS).write.mode("errorifexists") \
+        .parquet(staged)
+    rows = spark.read.parquet(staged)
     touched = rows.select("order_id").distinct()
-    # Year lists are bounded by the calendar, not by the data.
-    years = {r[0] for r in rows.select("order_year").distinct().collect()}
+    # Month lists are bounded by the calendar, not by the data.
+    months = {r[0] for r in rows.select(PART_COLUMN).distinct().collect()}
     current = read_master(spark, base, rows.schema)
     if current is not None:
-        years |= {r[0] for r in current.join(touched, "order_id", "left_semi")
-                  .select("order_year").distinct().collect()}
-    for year in sorted(years):
+        months |= {r[0] for r in current.join(touched, "order_id", "left_semi")
+                   .select(PART_COLUMN).distinct().collect()}
+    for month in sorted(months):
+        key = month.isoformat()
         kept = rows.limit(0)
-        if str(year) in parts:
-            kept = (spark.read.schema(rows.schema).parquet(parts[str(year)])
+        if key in parts:
+            kept = (spark.read.schema(rows.schema).parquet(parts[key])
                     .select(*MASTER_COLUMNS)
                     .join(touched, "order_id", "left_anti"))
-        merged = kept.unionByName(rows.filter(F.col("order_year") == year))
-        path = f"{base}/order_year={year}/v-{uuid.uuid4().hex}"
+        merged = kept.unionByName(rows.filter(F.col(PART_COLUMN) == month))
+        path = f"{base}/{PART_COLUMN}={key}/v-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
-        parts[str(year)] = path
-    record = {"parts": parts, "applied": state["applied"] + [batch_key]}
+        parts[key] = path
+    record = {"parts": parts, "applied": state["applied"] + [batch_key],
+              "batch": staged}
     commit(spark, base, f"batch-{batch_key}", record)
     return record
