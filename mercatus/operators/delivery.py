@@ -20,6 +20,7 @@ from ..functions import columns as C
 from ..functions.stats import correlation_p_value, t_test_p_value
 from .master import (calendar_columns, delivery_timing, distinct_orders,
                      item_counts, latest_review)
+from .revenue import item_categories
 
 
 def timed_orders(orders: DataFrame) -> DataFrame:
@@ -403,3 +404,27 @@ def review_delay_sample(orders: DataFrame, items: DataFrame,
             .select("sample_rank", "order_id", "copy",
                     F.col("x").alias("delay_days"),
                     F.col("y").alias("review_score")))
+
+
+def category_late_rate(orders: DataFrame, items: DataFrame,
+                       products: DataFrame, names: DataFrame) -> DataFrame:
+    """Per display category over delivered orders: orders, late rate, mean
+    delay and mean delivery days.
+
+    An order counts once in every category it has an item in.  The distinct
+    (order, category) pairs are taken after the join on ``order_id``, so the
+    duplicate removal reuses that join's partitioning; the category totals
+    are combined map-side, so a category holding most orders is no hot spot.
+    """
+    arrived = arrived_orders(orders).select("order_id", "delivery_days",
+                                            "delay_days")
+    pairs = (item_categories(items, products, names)
+             .select("order_id", "category")
+             .join(arrived, "order_id")
+             .dropDuplicates(["order_id", "category"]))
+    late = F.when(F.col("delay_days") > 0, 1.0).otherwise(0.0)
+    return pairs.groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(late).alias("late_rate"),
+        F.avg("delay_days").alias("mean_delay"),
+        F.avg("delivery_days").alias("mean_delivery_days"))

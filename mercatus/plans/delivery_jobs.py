@@ -86,3 +86,9 @@ def delivery_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return D.delivery_kpis(t["market_orders"], SETTINGS.kpi_older,
                            SETTINGS.kpi_recent)
+
+
+def category_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return D.category_late_rate(t["market_orders"], t["order_items"],
+                                t["products"], t["category_names"])
