@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions.stats import correlation_p_value, t_test_p_value
-from .master import (calendar_columns, delivery_timing, distinct_orders,
-                     item_counts, latest_review)
+from .master import (calendar_columns, delivery_timing, distinct_items,
+                     distinct_orders, item_counts, latest_review)
 from .revenue import item_categories
 
 
@@ -428,3 +428,36 @@ def category_late_rate(orders: DataFrame, items: DataFrame,
         F.avg(late).alias("late_rate"),
         F.avg("delay_days").alias("mean_delay"),
         F.avg("delivery_days").alias("mean_delivery_days"))
+
+
+def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
+                     sellers: DataFrame) -> DataFrame:
+    """Per seller: item revenue, orders, delivered orders, the late rate of
+    its delivered orders and the mean latest review score of its orders.
+
+    An order counts once for every seller with an item in it.  Items, order
+    timing and reviews meet on one partitioning of ``order_id``; the seller
+    totals are then combined map-side, so a seller holding a large share of
+    all items sends one partial row per task, and the seller states join the
+    one-row-per-seller result.
+    """
+    per_order = (distinct_items(items)
+                 .groupBy("order_id", "seller_id")
+                 .agg(F.sum("price").alias("revenue"))
+                 .join(timed_orders(orders).select(
+                     "order_id", "delivery_days", "delay_days"), "order_id")
+                 .join(latest_review(reviews).select(
+                     "order_id", "review_score"), "order_id", "left"))
+    late = (F.when(F.col("delivery_days").isNull(), None)
+            .when(F.col("delay_days") > 0, 1.0).otherwise(0.0))
+    totals = per_order.groupBy("seller_id").agg(
+        C.money(F.sum("revenue")).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("delivery_days").alias("delivered_orders"),
+        F.avg(late).alias("late_rate"),
+        F.avg("review_score").alias("mean_review_score"))
+    states = sellers.select("seller_id", C.clean_state("seller_state")
+                            .alias("seller_state"))
+    return totals.join(states, "seller_id", "left").select(
+        "seller_id", "seller_state", "revenue", "orders", "delivered_orders",
+        "late_rate", "mean_review_score")

@@ -92,3 +92,9 @@ def category_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return D.category_late_rate(t["market_orders"], t["order_items"],
                                 t["products"], t["category_names"])
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return D.seller_scorecard(t["market_orders"], t["order_items"],
+                              t["order_reviews"], t["sellers"])
