@@ -461,3 +461,26 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
     return totals.join(states, "seller_id", "left").select(
         "seller_id", "seller_state", "revenue", "orders", "delivered_orders",
         "late_rate", "mean_review_score")
+
+
+def review_text_profile(reviews: DataFrame) -> DataFrame:
+    """Per review score: reviews, the shares that carry a title and a
+    message, and the mean message length in characters.
+
+    Texts are trimmed first, so a text of only blanks or line breaks counts
+    as absent; the length is that of the trimmed message.  Every review row
+    counts once; the five scores are combined map-side.
+    """
+    def text(c: str) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(F.col(c), r"[\r\n]+", " ")),
+                        F.lit(""))
+
+    title, message = text("review_comment_title"), text(
+        "review_comment_message")
+    return reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.when(title.isNotNull(), 1.0).otherwise(0.0))
+        .alias("title_share"),
+        F.avg(F.when(message.isNotNull(), 1.0).otherwise(0.0))
+        .alias("message_share"),
+        F.avg(F.char_length(message)).alias("mean_message_chars"))

@@ -98,3 +98,7 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return D.seller_scorecard(t["market_orders"], t["order_items"],
                               t["order_reviews"], t["sellers"])
+
+
+def review_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.review_text_profile(Tables(spark, tables_dir)["order_reviews"])
