@@ -32,6 +32,9 @@ class ReportSettings:
     risk_edges: tuple[float, float] = (0.3, 0.6)
     severe_delay_days: float = 14.0
     segment_focus: str = "Champions"
+    # Segment migration compares the customer base before this instant with
+    # the base now.
+    migration_cutoff: datetime = datetime(2021, 1, 1, 0, 0, 0)
     extra: dict = field(default_factory=dict)
 
 
