@@ -7,9 +7,10 @@ thirteen features, in model order, are listed in ``FEATURES``.
 History features (a seller's mean earlier delay, a category's earlier late
 rate) are expanding means over purchase order.  A single seller or category
 may hold a large share of all orders, so the expanding window never runs over
-a whole key: rows are cut into (key, purchase month) chunks, each chunk's
-sum and count are carried forward over the few chunk rows of its key, and
-the window runs inside one chunk only.
+a whole key: rows are cut into (key, purchase hour) chunks, each chunk's
+sum and count are carried forward over the chunk rows of its key (at most
+one per hour of history), and the window runs inside one chunk only, so no
+task holds more than one hour of one key's orders.
 """
 
 from __future__ import annotations
@@ -86,9 +87,11 @@ def earlier_totals(df: DataFrame, key: str, ts: str, tie: str,
     """Adds ``_prior_sum`` and ``_prior_n``: the sum and count of ``value``
     over rows of the same ``key`` that come earlier by (``ts``, ``tie``).
 
-    Rows are chunked by (key, month of ``ts``); see the module note.
+    Rows are chunked by (key, hour of ``ts``); see the module note.
+    Truncating to the hour keeps the order of ``ts``, so the result is the
+    same as one expanding window over the whole key.
     """
-    chunked = df.withColumn("_chunk", F.trunc(F.to_date(F.col(ts)), "MM"))
+    chunked = df.withColumn("_chunk", F.date_trunc("hour", F.col(ts)))
     per_chunk = chunked.groupBy(key, "_chunk").agg(
         F.sum(value).alias("_cs"), F.count(value).alias("_cn"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
