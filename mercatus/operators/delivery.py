@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.sampling import lowest_hashes
 from ..functions.stats import correlation_p_value, t_test_p_value
 from .master import (calendar_columns, delivery_timing, distinct_items,
                      distinct_orders, item_counts, latest_review)
@@ -392,15 +393,16 @@ def review_delay_sample(orders: DataFrame, items: DataFrame,
 
     Item-grain points are expanded from their weights and ranked by a seeded
     hash of (order, copy); the ``n`` lowest hashes are kept, so the same data
-    gives the same sample on every run and partitioning.
+    gives the same sample on every run and partitioning.  Only rows in the
+    lowest hash range that holds ``n`` points are ranked (see
+    ``functions.sampling``).
     """
     d = reviewed_delays(orders, items, reviews)
     pts = d.select("order_id", "x", "y", F.explode(
         F.sequence(F.lit(1), F.col("w"))).alias("copy"))
     keyed = pts.withColumn("_h", F.xxhash64(F.lit(seed), "order_id", "copy"))
-    w = Window.orderBy("_h", "order_id", "copy")
-    return (keyed.orderBy("_h", "order_id", "copy").limit(n)
-            .withColumn("sample_rank", F.row_number().over(w))
+    return (lowest_hashes(keyed, "_h", n, ["_h", "order_id", "copy"],
+                          rank_col="sample_rank")
             .select("sample_rank", "order_id", "copy",
                     F.col("x").alias("delay_days"),
                     F.col("y").alias("review_score")))
