@@ -9,7 +9,7 @@ summed as a decimal and reported as a double.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +82,20 @@ def executive_kpis(orders: DataFrame, payments: DataFrame) -> DataFrame:
               F.count_if(delivered)).alias("on_time_pct"))
 
 
+def purchase_range(start: date | None, end: date | None) -> F.Column:
+    """Purchases from the first day of ``start``'s month up to, not
+    including, the first day of the month after ``end`` (naive times)."""
+    ts = F.col("order_purchase_timestamp")
+    cond = F.lit(True)
+    if start is not None:
+        first = start.replace(day=1)
+        cond = cond & (ts >= F.lit(first.isoformat()).cast("timestamp_ntz"))
+    if end is not None:
+        after = (end.replace(day=1) + timedelta(days=32)).replace(day=1)
+        cond = cond & (ts < F.lit(after.isoformat()).cast("timestamp_ntz"))
+    return cond
+
+
 def monthly_gmv(orders: DataFrame, payments: DataFrame,
                 start: date | None = None, end: date | None = None,
                 window: int = 3) -> DataFrame:
@@ -90,7 +104,11 @@ def monthly_gmv(orders: DataFrame, payments: DataFrame,
 
     Months without orders are absent, so the moving mean follows rows.  The
     window runs over the month rows only, a table bounded by the calendar.
+    Orders are first cut to the window on the raw purchase time (repeated
+    order rows are identical copies, so this is exact), which lets the cut
+    run before the duplicate removal's shuffle and reach the file scan.
     """
+    orders = orders.filter(purchase_range(start, end))
     ov = order_values(orders, payments).withColumn(
         "order_month", C.month_start("order_purchase_timestamp"))
     if start is not None:
