@@ -306,13 +306,25 @@ def review_penalty(orders: DataFrame, items: DataFrame, reviews: DataFrame,
         "late_rows")
 
 
+def naive_instant(when: date | datetime) -> Column:
+    """A naive timestamp literal; a date means its midnight."""
+    text = (when.isoformat(sep=" ") if isinstance(when, datetime)
+            else when.isoformat())
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def monthly_on_time(orders: DataFrame, start: datetime, end: datetime,
                     target: float = 90.0) -> DataFrame:
     """Per purchase month over delivered orders bought in [start, end]:
-    orders, on time, late, on-time percent and whether it misses target."""
-    d = arrived_orders(orders).filter(
-        (F.col("order_purchase_timestamp") >= F.lit(start))
-        & (F.col("order_purchase_timestamp") <= F.lit(end)))
+    orders, on time, late, on-time percent and whether it misses target.
+
+    The purchase range is applied to the raw rows, before duplicate removal
+    (repeated order rows are identical copies), so it reaches the file scan.
+    """
+    ts = F.col("order_purchase_timestamp")
+    bought = orders.filter((ts >= naive_instant(start))
+                           & (ts <= naive_instant(end)))
+    d = arrived_orders(bought)
     late = F.col("delay_days") > 0
     return d.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("orders"),
