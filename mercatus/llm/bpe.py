@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The split pattern that belongs to the rank files, with white space written out,
 # because libraries differ in what \s matches.
@@ -189,7 +190,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ids_digest(ids: pd.Series) -> pd.Series:
     """SHA-256 of ids as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: hashlib.sha256(
