@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercatus.llm import bpe, lines, minhash, mixing, quality, sharding
+from mercatus.llm import (bpe, cosine, lines, minhash, mixing, personal, quality,
+                          repeats, sharding, topk)
 from mercatus.llm.tables import read
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 24
+#: Every so many ids, a vector is also a query.
+QUERY_STEP = 50
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +35,30 @@ def byte_level_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.digests(read(spark, tables_dir, "documents"), token_ranks(spark))
 
 
+def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of length 400 that
+    occur elsewhere."""
+    return repeats.without_repeats(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return topk.top_products(read(spark, tables_dir, "embeddings"),
+                             F.col("vec_id") % QUERY_STEP == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.95."""
+    return cosine.near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read(spark, tables_dir, "documents")
+    return personal.personal_data(docs, personal.train_field(docs))
+
+
 def held_out() -> Column:
     """Whether the labels of a document are kept from training."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
