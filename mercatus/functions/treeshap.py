@@ -41,15 +41,16 @@ def _leaf_table(value: float, z: np.ndarray) -> np.ndarray:
     if d == 0:
         return np.zeros((1, 0))
     w = _shapley_weights(d)
-    table = np.zeros((2 ** d, d))
-    for pattern in range(2 ** d):
-        o = np.array([(pattern >> b) & 1 for b in range(d)], dtype=float)
-        for i in range(d):
-            poly = np.array([1.0])
-            for j in range(d):
-                if j != i:
-                    poly = np.convolve(poly, np.array([z[j], o[j]]))
-            table[pattern, i] = value * (o[i] - z[i]) * float(poly @ w)
+    taken = (np.arange(2 ** d)[:, None] >> np.arange(d)) & 1
+    table = np.empty((2 ** d, d))
+    for i in range(d):
+        # Coefficients of the product over the other features, all patterns at once.
+        poly = np.ones((2 ** d, 1))
+        for j in range(d):
+            if j != i:
+                poly = np.pad(poly * z[j], ((0, 0), (0, 1))) + np.pad(
+                    poly * taken[:, j:j + 1], ((0, 0), (1, 0)))
+        table[:, i] = value * (taken[:, i] - z[i]) * (poly @ w)
     return table
 
 

@@ -14,33 +14,30 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ..functions.treeshap import ensemble_shap, tree_leaves
+from ..functions.boosting import Tree
+from ..functions.treeshap import Leaf, ensemble_shap, tree_leaves
 
 ATTRIBUTION_SCHEMA = ("order_id string, feature string, feature_value double, "
                       "attribution double, base_value double")
 
 
-def prepare_trees(node_rows: list, weights: list[float]):
-    trees = []
-    for rows in node_rows:
-        nodes = {r["id"]: {"prediction": float(r["prediction"]),
-                           "cover": float(r["cover"] or 0.0),
-                           "left": int(r["leftChild"]),
-                           "right": int(r["rightChild"]),
-                           "feature": int(r["featureIndex"]),
-                           "threshold": float(r["threshold"])
-                           if r["threshold"] is not None else 0.0}
-                 for r in rows}
-        trees.append(tree_leaves(nodes))
-    return trees, list(weights)
-
-
-def attributions(table: DataFrame, node_rows: list, weights: list[float],
-                 features: Sequence[str], key: str = "order_id",
-                 log_odds_scale: float = 2.0) -> DataFrame:
+def prepare_trees(trees: list[Tree]) -> list[list[Leaf]]:
+    out = []
+    for tree in trees:
+        nodes = {i: {"prediction": float(tree.value[i]),
+                     "cover": float(tree.cover[i]),
+                     "left": 2 * i + 1 if f >= 0 else -1, "right": 2 * i + 2,
+                     "feature": int(f), "threshold": float(tree.threshold[i])}
+                 for i, f in enumerate(tree.feature)}
+        out.append(tree_leaves(nodes))
+    return out
+
+
+def attributions(table: DataFrame, model: list[Tree], features: Sequence[str],
+                 key: str = "order_id") -> DataFrame:
     """Long table of SHAP values in log-odds: one row per key and feature,
     with the feature's value and the model's expected log-odds."""
-    trees, w = prepare_trees(node_rows, weights)
+    trees = prepare_trees(model)
     names = list(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,7 +45,7 @@ def attributions(table: DataFrame, node_rows: list, weights: list[float],
             if pdf.empty:
                 continue
             x = pdf[names].to_numpy(dtype=float)
-            phi, base = ensemble_shap(x, trees, w, log_odds_scale)
+            phi, base = ensemble_shap(x, trees, [1.0] * len(trees))
             n, m = x.shape
             yield pd.DataFrame({
                 "order_id": np.repeat(pdf[key].to_numpy(), m),

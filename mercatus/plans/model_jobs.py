@@ -3,7 +3,6 @@ scores, training, attributions and scoring of delivery requests."""
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark import StorageLevel
@@ -110,12 +109,6 @@ def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.request_features(t["delivery_requests"], t)
 
 
-# Training rows per partition of the model input.  Boosting runs several
-# jobs per tree, so partitions are sized by data volume: few large tasks per
-# pass, many concurrent fits.
-ROWS_PER_PARTITION = 500_000
-
-
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, fold and class weights of every training order, written
     once below the shared folder and read back (so that every fit reads the
@@ -131,31 +124,29 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, path)
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    rows = df.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def train_late_delivery_model(spark: SparkSession,
                               tables_dir: str) -> DataFrame:
     """Out-of-fold scores of the baseline and of the chosen boosted
     configuration per training order; the chosen configuration and the
     baseline are refitted on all rows and saved with the scaler."""
     table = training_table(spark, tables_dir)
-    data = _sized(M.model_input(table))
+    data = M.model_input(table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         configs = M.BOOSTED_CONFIGS
-        scores, _ = M.out_of_fold(data, configs=configs)
+        trees_path = output_base(spark, tables_dir, "boosted_trees")
+        write_version(M.fit_boosted(data, configs), trees_path)
+        fitted = read_current(spark, trees_path)
+        scores = M.out_of_fold(data, M.collect_trees(fitted), configs=configs)
         oof_path = output_base(spark, tables_dir, "out_of_fold_scores")
         write_version(scores, oof_path)
         scores = read_current(spark, oof_path)
         best, aucs = M.choose_config(scores, configs)
         chosen = configs[best]
-        final = M.boosted(chosen).fit(data)
         baseline = M.logistic(data.count()).fit(data)
         model_base = output_base(spark, tables_dir, "late_model")
         version = f"v-{uuid.uuid4().hex}"
+        final = fitted.where((F.col("config") == best)
+                             & (F.col("left_out") == M.ALL_FOLDS))
         M.save_models(f"{model_base}/{version}", final, baseline,
                       M.scaler_stats(table))
         commit(spark, model_base, version,
@@ -180,7 +171,7 @@ def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def score_delivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = M.load_boosted(saved_model_path(spark, tables_dir))
+    model = M.load_boosted(spark, saved_model_path(spark, tables_dir))
     feats = request_features(spark, tables_dir)
     return M.score_requests(model, X.request_model_rows(feats), feats,
                             SETTINGS.risk_edges)
@@ -189,7 +180,7 @@ def score_delivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHAP values of the saved boosted model for every training order."""
     path = saved_model_path(spark, tables_dir)
-    nodes, weights = M.read_tree_nodes(spark, path)
+    trees = M.load_boosted(spark, path)
     table = read_current(spark, output_base(spark, tables_dir,
                                             "training_table"))
-    return A.attributions(table, nodes, weights, X.FEATURES)
+    return A.attributions(table, trees, X.FEATURES)

@@ -2,20 +2,14 @@
 
 import itertools
 import math
-import os
 import random
-import uuid
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from mercatus.functions.treeshap import ensemble_shap, tree_leaves
 from mercatus.operators import attribution as A
 from mercatus.operators import model as M
-from mercatus.session import shared_dir
 
 
 def _tree():
@@ -89,22 +83,16 @@ def test_attributions_add_up_to_model_log_odds(spark):
         rows, "order_id string, f0 double, f1 double, f2 double, "
               "is_late int, boost_weight double")
     features = ["f0", "f1", "f2"]
-    x = VectorAssembler(inputCols=features, outputCol="x").transform(df) \
-        .withColumn("label", F.col("is_late").cast("double"))
-    model = GBTClassifier(featuresCol="x", labelCol="label",
-                          weightCol="boost_weight", maxDepth=3, maxIter=6,
-                          stepSize=0.3, seed=1).fit(x)
-    path = os.path.join(shared_dir(spark), "test-models", uuid.uuid4().hex)
-    model.write().save(f"{path}/boosted")
-    nodes, weights = M.read_tree_nodes(spark, path)
-    shap = A.attributions(df, nodes, weights, features)
+    df = df.withColumn("fold", F.pmod(F.hash("order_id"), F.lit(2)))
+    trees = M.collect_trees(M.fit_boosted(df, [(3, 0.3, 6)], 2, features))
+    assert sorted(trees) == [(0, -1), (0, 0), (0, 1)]
+    shap = A.attributions(df, trees[0, M.ALL_FOLDS], features)
     per_order = shap.groupBy("order_id").agg(
         (F.sum("attribution") + F.first("base_value")).alias("total"))
-    raw = model.transform(x).select(
-        "order_id",
-        (2 * vector_to_array("rawPrediction").getItem(1)).alias("logit"))
-    joined = per_order.join(raw, "order_id").collect()
+    scored = M.boosted_scores(df.drop("fold"), trees, {0: "p"}, features)
+    joined = per_order.join(scored, "order_id").collect()
     assert len(joined) == 400
     for r in joined:
-        assert math.isclose(r["total"], r["logit"], rel_tol=1e-9,
-                            abs_tol=1e-9)
+        assert math.isclose(r["total"], math.log(r["p"] / (1 - r["p"])),
+                            rel_tol=1e-9, abs_tol=1e-9)
+    assert sum((r["p"] > 0.5) == r["is_late"] for r in joined) > 320
