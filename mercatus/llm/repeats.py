@@ -217,13 +217,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH,
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    found = _surroundings(docs, length).withColumn(
-        "around", F.xxhash64("left", F.lit("|"), "right"))
-    each = saved(found.groupBy("anchor", "around").agg(
+    # Written once, so the texts do not move again when the places are joined.
+    found = saved(_surroundings(docs, length).withColumn(
+        "around", F.xxhash64("left", F.lit("|"), "right")), "surroundings", "zstd")
+    each = found.groupBy("anchor", "around").agg(
         F.first("left").alias("left"), F.first("right").alias("right"),
-        F.count("*").alias("times")), "surroundings")
-    hot = each.groupBy("anchor").agg(F.count("*").alias("n")).where(
-        F.col("n") > most).select("anchor")
+        F.count("*").alias("times"))
+    hot = found.select("anchor", "around").distinct().groupBy("anchor").agg(
+        F.count("*").alias("n")).where(F.col("n") > most).select("anchor")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _sorted_groups(batches):
