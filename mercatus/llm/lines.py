@@ -141,7 +141,7 @@ def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS,
     every line is deleted keeps an empty text. Rows that repeat a ``doc_id`` are
     edited alike. Passages repeated inside one document stay.
     """
-    gone, key = unused_name(docs, "gone"), unused_name(docs, "gone_id")
+    gone, key = (unused_name(docs, f"{removed}_{x}") for x in ("at", "id"))
     edits = repeated_lines(docs, block_words).select(
         F.col("doc_id").alias(key), F.col("lines").alias(gone))
     kept = F.filter(F.split("text", "\n", -1),
