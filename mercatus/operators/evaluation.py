@@ -115,7 +115,9 @@ def youden_threshold(curve: DataFrame, scored: DataFrame,
     TP*N - FP*P), the highest threshold on ties."""
     p, n = _totals(score_counts(scored, score))
     pts = curve.filter(F.col("threshold").isNotNull())
-    j_int = F.col("tp") * n - F.col("fp") * p
+    # The products of two counts can exceed 64 bits.
+    wide = [x.cast("decimal(18,0)") for x in (F.col("tp"), n, F.col("fp"), p)]
+    j_int = wide[0] * wide[1] - wide[2] * wide[3]
     best = pts.agg(F.max_by(F.struct("threshold", "tpr", "fpr"),
                             F.struct(j_int, F.col("threshold"))).alias("b"))
     return best.filter(F.col("b").isNotNull()).select(
