@@ -12,6 +12,7 @@ not the whole table; applying the same batch again gives the same rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,27 @@ def merge_by_order(spark: SparkSession, base: str, batch_master: DataFrame,
               "batch": staged}
     commit(spark, base, f"batch-{batch_key}", record)
     return record
+
+
+def merge_changed_batches(
+        spark: SparkSession, base: str,
+        batches: Iterable[tuple[str, str, Callable[[], DataFrame]]],
+        stop_after: int | None = None) -> int:
+    """Merge the batches that are new or have changed; returns their number.
+
+    A batch is a name, a mark of its content (without a colon) and a function
+    that builds its master rows.  It is left out only if the batch last merged
+    under its name had the same mark, so a stopped run goes on where it ended,
+    and batches added or changed later are merged wherever they stand in the
+    list.  ``stop_after`` ends the run after so many merges.
+    """
+    last = dict(key.rpartition(":")[::2]
+                for key in master_state(spark, base)["applied"])
+    merged = 0
+    for name, mark, rows in batches:
+        if merged == stop_after:
+            break
+        if last.get(name) != mark:
+            merge_by_order(spark, base, rows(), f"{name}:{mark}")
+            merged += 1
+    return merged
