@@ -4,7 +4,10 @@ Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least a threshold. Bands of MinHash samples propose pairs. An
 odd sketch, the parity bitmap into which a document's samples are folded,
 estimates each pair's similarity from the population count of an XOR, and pairs
-far below the threshold go no further. The rest are confirmed on full texts.
+far below the threshold go no further. Folded from all shingles instead of
+samples, the same bitmap never shows more differences than two sets have, which
+rules out most pairs just below the threshold for certain. The rest are
+confirmed on full texts.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from mercatus.llm.words import (LOWER, mix, span_hashes, text_slices,
 #: A pair at similarity 0.8 shares no band with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
+#: Bits of the parity bitmap of all shingles.
+PARITY_BITS = 1024
 #: Estimates this far below the threshold are over five standard errors off.
 MARGIN = 0.2
 #: Shingles hashed at a time, so that memory does not follow a text's length.
@@ -61,6 +66,13 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmap of the places that an odd number of hashes fall on, as longs."""
+    odd = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % bits,
+                      minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and odd sketch of one set of shingle hashes."""
     least = np.full(BANDS * ROWS, _MASK, np.uint64)
@@ -71,17 +83,15 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bands = np.arange(BANDS, dtype=np.uint64)
     for column in sample.reshape(BANDS, ROWS).T:
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + column)
-    odd = np.bincount((sample >> np.uint64(20)).astype(np.int64) % SKETCH_BITS,
-                      minlength=SKETCH_BITS) & 1
-    return bands.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)
+    return bands.view(np.int64), parities(sample, SKETCH_BITS)
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit digest of the set, band keys and
-    odd sketch of every document."""
+    """``doc_id``, ``n_shingles``, a 128-bit digest of the set, band keys, odd
+    sketch and parities of all shingles of every document."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, one, two, bands, odd = [], [], [], [], []
+            count, one, two, bands, odd, whole = [], [], [], [], [], []
             with np.errstate(over="ignore"):
                 for s in shingle_sets(batch.column(1), words):
                     count.append(len(s))
@@ -91,30 +101,41 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     b, o = signature(s)
                     bands.append(b)
                     odd.append(o)
+                    whole.append(parities(s, PARITY_BITS))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(count, pa.int64()),
                 pa.array(one, pa.int64()), pa.array(two, pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())),
-                pa.array(odd, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "one", "two", "bands", "odd"])
+                pa.array(odd, pa.list_(pa.int64())),
+                pa.array(whole, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "one", "two", "bands", "odd", "whole"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         signed, f"doc_id {kind}, n_shingles long, one long, two long, "
-                "bands array<long>, odd array<long>")
+                "bands array<long>, odd array<long>, whole array<long>")
+
+
+def _differing(left: Column, right: Column, bits: int) -> Column:
+    return sum(F.bit_count(left[i].bitwiseXOR(right[i]))
+               for i in range(bits // 64))
 
 
-def _close(threshold: float, left: Column, right: Column) -> Column:
-    """Whether two odd sketches allow a similarity near the threshold.
+def _close(percent: int, left: Column, right: Column) -> Column:
+    """Whether the sketches of two documents allow the wanted similarity.
 
     Samples that differ between the documents each flip one of the bits, so a
-    similarity fixes how many bits are expected to differ.
+    similarity fixes how many bits are expected to differ. Of all shingles, at
+    most ``(100 - percent) / (100 + percent)`` of both sets' sizes may differ,
+    and as many bits of their parities at most.
     """
-    differing = 2 * BANDS * ROWS * (1 - max(threshold - MARGIN, 0.0))
+    differing = 2 * BANDS * ROWS * (1 - max(percent / 100 - MARGIN, 0.0))
     most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)
-    bits = sum(F.bit_count(left[i].bitwiseXOR(right[i]))
-               for i in range(SKETCH_BITS // 64))
-    return bits <= F.lit(float(most))
+    return ((_differing(left["whole"], right["whole"], PARITY_BITS)
+             * (100 + percent)
+             <= (left["n_shingles"] + right["n_shingles"]) * (100 - percent))
+            & (_differing(left["odd"], right["odd"], SKETCH_BITS)
+               <= F.lit(float(most))))
 
 
 def _similar(a: set, b: set, percent: int) -> bool:
@@ -144,6 +165,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int,
                                      percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = saved(pairs, "candidates")
     wanted = pairs.select("a").union(pairs.select("b")).distinct()
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text")).join(
         wanted, F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"])
@@ -179,7 +201,7 @@ def near_duplicates(docs: DataFrame, words: int = 5,
     texts = signed.where("n_shingles > 0")
     first = texts.groupBy(*sets).agg(
         F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands"),
-        F.min_by("odd", "doc_id").alias("odd"))
+        F.min_by(F.struct("odd", "whole", "n_shingles"), "doc_id").alias("odd"))
     first = saved(first, "distinct-sets")
     buckets = first.select("doc", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(
@@ -192,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5,
         left = odd.select(F.col("doc").alias("a"), F.col("odd").alias("p"))
         right = odd.select(F.col("doc").alias("b"), F.col("odd").alias("q"))
         return pairs.join(left, "a").join(right, "b").where(
-            _close(percent / 100, F.col("p"), F.col("q"))).select("a", "b")
+            _close(percent, F.col("p"), F.col("q"))).select("a", "b")
 
     stars = members.where("doc <> b").select(F.col("doc").alias("a"),
                                              "b").distinct()
@@ -206,20 +228,25 @@ def near_duplicates(docs: DataFrame, words: int = 5,
     largest = parts.groupBy("bucket").agg(
         F.max_by("part", F.struct("n", "part")).alias("main"),
         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    open_ = saved(placed.join(largest, "bucket").join(odd, "doc"), "open-buckets")
+    open_ = saved(placed.join(largest, "bucket").join(
+        first.select("doc", "odd", "bands"), "doc"), "open-buckets")
     outside = open_.where("part <> main").select(
         "bucket", F.col("doc").alias("a"), F.col("part").alias("pa"),
-        F.col("odd").alias("p"))
+        F.col("odd").alias("p"), F.col("bands").alias("ba"))
     everyone = open_.select("bucket", F.col("doc").alias("c"),
                             F.col("part").alias("pc"), F.col("b").alias("centre"),
-                            "main", F.col("odd").alias("q"))
+                            "main", F.col("odd").alias("q"),
+                            F.col("bands").alias("bc"))
+    # Of all buckets that two documents share, the least one makes the pair.
     more = (outside.join(everyone, "bucket")
             .where((F.col("pa") != F.col("pc"))
                    & ((F.col("pc") == F.col("main")) | (F.col("a") > F.col("c")))
                    & (F.col("a") != F.col("centre"))
                    & (F.col("c") != F.col("centre"))
-                   & _close(percent / 100, F.col("p"), F.col("q")))
-            .select("a", F.col("c").alias("b")).distinct())
+                   & _close(percent, F.col("p"), F.col("q"))
+                   & (F.array_min(F.array_intersect("ba", "bc"))
+                      == F.col("bucket")))
+            .select("a", F.col("c").alias("b")))
     later = saved(_confirmed(more, docs, words, percent), "later-links")
     if later.take(1):
         found = components(links.union(later))

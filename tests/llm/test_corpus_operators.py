@@ -237,3 +237,15 @@ def test_near_vectors_equal_all_pairs(vectors, monkeypatch):
         assert (out[i]["n_links"], out[i]["component_id"]) == (near[i].sum() - 1,
                                                                label[i])
     assert all(out[i]["kept"] and not out[i]["n_links"] for i in range(401, 406))
+
+
+def test_parities_never_show_more_differences_than_the_sets_have():
+    rng = np.random.default_rng(5)
+    for size, changed in ((0, 3), (40, 0), (150, 33), (5000, 900)):
+        both, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64)
+                             for n in (size, changed, changed // 2))
+        a, b = (minhash.parities(np.concatenate((both, own)),
+                                 minhash.PARITY_BITS) for own in (left, right))
+        bits = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert bits <= len(left) + len(right)
+        assert bits or not changed
