@@ -37,6 +37,8 @@ RANK_BUCKETS = 1 << 14
 #: Text that one task encodes at a time, and words it gathers before handing on.
 PART_BYTES = 48_000_000
 WORDS_HELD = 400_000
+#: Bytes of rows that are packed at a time for a shuffle.
+PACK_BYTES = 32_000_000
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -77,7 +79,8 @@ def encode_piece(piece: Column, ranks: Column) -> Column:
     The fold's state is the cuts between the parts, at first around every byte.
     A step ranks all pairs of neighbouring parts and removes the cut inside the
     leftmost pair of least rank. The place of a pair is kept in the low bits of
-    its rank, so one minimum finds both.
+    its rank, so one minimum finds both. Once no pair is known, the first cut
+    becomes negative and the remaining steps do nothing.
     """
     def merged(cuts: Column, tables: Column, word: Column) -> Column:
         pairs = F.transform(
@@ -86,16 +89,19 @@ def encode_piece(piece: Column, ranks: Column) -> Column:
                 _rank(tables, word, start, F.get(cuts, i + 2)).cast("long"),
                 32).bitwiseOR(i.cast("long")))
         return _let(F.array_min(pairs), lambda least: F.when(
-            least.isNull(), cuts).otherwise(F.array_remove(cuts, F.get(
+            least.isNull(), F.concat(F.array(F.lit(-1)), F.slice(
+                cuts, 2, F.size(cuts)))).otherwise(F.array_remove(cuts, F.get(
                 cuts, least.bitwiseAND(2 ** 32 - 1).cast("int") + 1))))
 
     def folded(tables: Column, word: Column) -> Column:
         every = F.sequence(F.lit(0), F.length(word), F.lit(2))
         final = F.aggregate(F.slice(every, 3, F.length(word)), every,
-                            lambda cuts, _: merged(cuts, tables, word))
+                            lambda cuts, _: F.when(F.get(cuts, F.lit(0)) < 0, cuts)
+                            .otherwise(merged(cuts, tables, word)))
         ids = _let(final, lambda cuts: F.transform(
             F.slice(cuts, 2, F.size(cuts)),
-            lambda end, i: _rank(tables, word, F.get(cuts, i), end)))
+            lambda end, i: _rank(
+                tables, word, F.greatest(F.get(cuts, i), F.lit(0)), end)))
         return _let(_rank(tables, word, F.lit(0), F.length(word)),
                     lambda whole: F.when(whole.isNotNull(), F.array(whole))
                     .otherwise(ids))
@@ -141,6 +147,44 @@ def _word_ids(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         F.explode("parts").alias("part"), "word", "ids")
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    """``part`` and ``rows``: the rows of ``df`` by ``part``, many at a time, as
+    compressed Arrow streams, so that a shuffle of texts moves less."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+
+        def streams() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held).sort_by("part").combine_chunks()
+            held.clear()
+            part, at = np.unique(rows["part"].to_numpy(), return_index=True)
+            out = []
+            for a, b in zip(at, [*at[1:], len(rows)]):
+                sink = pa.BufferOutputStream()
+                some = rows.slice(a, b - a).drop_columns("part")
+                with pa.ipc.new_stream(sink, some.schema, options=options) as to:
+                    to.write_table(some)
+                out.append(sink.getvalue().to_pybytes())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(part, pa.int32()), pa.array(out, pa.binary())],
+                ["part", "rows"])
+
+        for batch in batches:
+            held.append(batch)
+            if sum(x.nbytes for x in held) > PACK_BYTES:
+                yield streams()
+        if held:
+            yield streams()
+
+    return df.mapInArrow(pack, "part int, rows binary")
+
+
+def _unpacked(packed: pa.Table) -> pa.Table | None:
+    """The rows of one part again; None if there are none."""
+    found = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed["rows"]]
+    return pa.concat_tables(found).combine_chunks() if found else None
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``ids`` (``array<int>``) of every row, without special
     tokens. Null and empty texts have no ids; rows that repeat a ``doc_id`` are
@@ -160,11 +204,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def look_up(part: pa.Table, words: pa.Table) -> pa.Table:
         split = regex.compile(SPLIT_PATTERN).findall
-        ids = words["ids"].combine_chunks()
-        ends = ids.offsets.to_numpy() * 4
-        data = ids.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()
-        table = {w: data[a:b] for w, a, b in zip(
-            words["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist())}
+        part, words = _unpacked(part), _unpacked(words)
+        table = {}
+        if words is not None:
+            ids = pa.concat_arrays(words["ids"].chunks)
+            ends = ids.offsets.to_numpy() * 4
+            data = ids.values.to_numpy(zero_copy_only=False).astype(
+                "<i4").tobytes()
+            table = {w: data[a:b] for w, a, b in zip(
+                words["word"].to_pylist(), ends[:-1].tolist(),
+                ends[1:].tolist())}
         out = [pa.array(np.frombuffer(b"".join(map(
             table.__getitem__, split(t.as_py()))), "<i4")) for t in part["text"]]
         ends = np.concatenate(([0], np.cumsum([len(x) for x in out])))
@@ -172,8 +221,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return pa.table({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), values)})
 
-    return texts.groupBy("part").cogroup(
-        _word_ids(texts, ranks).groupBy("part")).applyInArrow(
+    return _packed(texts).groupBy("part").cogroup(
+        _packed(_word_ids(texts, ranks)).groupBy("part")).applyInArrow(
         look_up, f"doc_id {kind}, ids array<int>")
 
 
