@@ -184,7 +184,12 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _window_extents(rows: DataFrame, length: int) -> DataFrame:
-    """What ``extents`` finds, from counts of every window around an anchor."""
+    """What ``extents`` finds, from counts of every window around an anchor.
+
+    Equal windows have their anchor at the same offset. So the offset is counted
+    too: a window that holds the anchor string twice is listed at both places,
+    yet starts at one.
+    """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -200,9 +205,10 @@ def _window_extents(rows: DataFrame, length: int) -> DataFrame:
 
     each = rows.select("anchor", "around", "left", "right", "times").mapInArrow(
         windows, "anchor long, around long, times long, window long, before long")
-    often = each.groupBy("anchor", "window").agg(F.sum("times").alias("n")).where(
+    window = ["anchor", "window", "before"]
+    often = each.groupBy(*window).agg(F.sum("times").alias("n")).where(
         "n > 1").drop("n")
-    return each.join(often, ["anchor", "window"]).groupBy("anchor", "around").agg(
+    return each.join(often, window).groupBy("anchor", "around").agg(
         F.max("before").cast("int").alias("before"),
         (length - F.min("before")).cast("int").alias("after"))
 

@@ -99,6 +99,17 @@ def test_hot_anchors_give_the_same_spans(docs):
     assert covered(0) == covered(100_000) != {}
 
 
+def test_an_anchor_that_stands_twice_in_a_text_repeats_nothing_else(spark):
+    text = " ".join(f"{i}x{i * i}" for i in range(300)).encode()
+    place = repeats.anchors(np.frombuffer(text, np.uint8),
+                            np.array([0, len(text)]), 400)[0]
+    at = int(place[place > 600][0])
+    twice = text[:at + 100] + text[at:at + repeats.GRAM] + text[at + 100:]
+    once = spark.createDataFrame([(1, twice.decode())], "doc_id long, text string")
+    for most in (0, 100_000):
+        assert repeats.repeated_spans(once, most=most).count() == 0
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = {i: minhash.exact_shingles(t or "", 2) for i, t in texts.items()}
     out = by_id(minhash.near_duplicates(docs, 2))
