@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, line by line.
 
-Lines shared by documents propose pairs, each pair is aligned with patience
-diff, and aligned common blocks are deleted from the later document.
+Runs of lines shared by documents propose pairs, each pair is aligned with
+patience diff, and aligned common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from mercatus.llm.tables import saved, unused_name
 #: A common block with fewer words stays: greetings, headings and the like
 #: repeat in documents that have nothing to do with each other.
 BLOCK_WORDS = 5
+#: How many times more earlier documents each further turn tries.
+GROWTH = 16
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,32 +93,56 @@ def common_lines(later: list[int], earlier: list[int], words: list[int],
     return out
 
 
-def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id`` and ``lines``: numbers, from 0, of the lines to delete.
+def runs(lines: np.ndarray, words: np.ndarray, gone: np.ndarray,
+         block_words: int) -> np.ndarray:
+    """Hashes of the shortest runs of lines with enough words, from each first
+    line on and up to each last one, without those whose every line is ``gone``.
 
-    A line that several documents share pairs each of them with the first
-    document, by ``doc_id``, that has it. So a line costs one pair for each
-    document that holds it, whether two do or a third of the corpus, and no
-    passage goes from everywhere: its first holder keeps it. Lines are compared
-    without surrounding blanks; blank ones propose nothing.
+    Every line of a common block is in such a run that lies within the block.
     """
-    split = F.transform(F.split("text", "\n", -1), F.trim)
-    held = saved(docs.where("text is not null and doc_id is not null").select(
-        "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(split, lambda x: F.when(x == "", 0).otherwise(
-            F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1)).alias("words")
-    ).dropDuplicates(["doc_id"]), "lines")
-    each = held.select("doc_id", F.explode(F.array_distinct(F.transform(
-        F.arrays_zip("lines", "words"),
-        lambda x: F.when(x["words"] > 0, x["lines"])))).alias("line")).where(
-        "line is not null")
-    shared = each.groupBy("line").agg(F.min("doc_id").alias("first"),
-                                      F.count("*").alias("n")).where("n > 1")
-    pairs = each.join(shared, "line").where("doc_id <> first").select(
-        "doc_id", "first").distinct()
+    total = np.concatenate([[0], np.cumsum(words)])
+    every = np.arange(len(total))
+    end = np.searchsorted(total, total + block_words)
+    start = np.searchsorted(total, total - block_words, "right") - 1
+    start, end = (np.concatenate([every[end < len(total)], start[start >= 0]]),
+                  np.concatenate([end[end < len(total)], every[start >= 0]]))
+    stays = np.ones(len(lines), np.int64)
+    stays[gone] = 0
+    left = np.concatenate([[0], np.cumsum(stays)])
+    still = left[end] > left[start]
+    start, end = start[still], end[still]
+    power = np.cumprod(np.full(len(total), _BASE))
+    back = np.cumprod(np.full(len(total), _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
+        lines.view(np.uint64) * power[:-1], dtype=np.uint64)])
+    return np.unique(((sums[end] - sums[start]) * back[start]).view(np.int64))
+
+
+def _open_runs(held: DataFrame, block_words: int) -> DataFrame:
+    """``doc_id`` and ``run`` for each of the ``runs`` of each document."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            found = [runs(*(batch.column(i)[row].values.to_numpy()
+                            for i in (1, 2, 3)), block_words)
+                     for row in range(len(batch))]
+            source = np.repeat(np.arange(len(batch)), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(source)),
+                 pa.array(np.concatenate(found))], ["doc_id", "run"])
+
+    kind = held.schema["doc_id"].dataType.simpleString()
+    return held.select("doc_id", "lines", "words", "gone").mapInArrow(
+        find, f"doc_id {kind}, run long")
+
+
+def _common(pairs: DataFrame, held: DataFrame, block_words: int) -> DataFrame:
+    """``doc_id`` and ``line`` for each line that a document has in a common
+    block with its ``other``; one null where there is none."""
     both = (pairs.join(held, "doc_id").join(
-        held.select(F.col("doc_id").alias("first"),
-                    F.col("lines").alias("others")), "first")
+        held.select(F.col("doc_id").alias("other"),
+                    F.col("lines").alias("others")), "other")
         .select("doc_id", "lines", "others", "words"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +154,56 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
                 [batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                 ["doc_id", "lines"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (both.mapInArrow(align, f"doc_id {kind}, lines array<int>")
-            .where(F.size("lines") > 0).groupBy("doc_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("lines")))
-                 .alias("lines")))
+    kind = held.schema["doc_id"].dataType.simpleString()
+    return both.mapInArrow(align, f"doc_id {kind}, lines array<int>").select(
+        "doc_id", F.explode_outer("lines").alias("line"))
+
+
+def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id`` and ``lines``: numbers, from 0, of the lines to delete.
+
+    These are the lines in common blocks with any earlier document, by
+    ``doc_id``. Documents that share a run of lines with enough words are first
+    paired with the first holder of the run. Where that leaves a line of the run,
+    the other earlier holders follow in turns, each ``GROWTH`` times as large as
+    the one before, until the run is deleted or all have been tried. So a common
+    passage costs about one pair for each holder, and its first holder keeps it.
+    Lines are compared without surrounding blanks; blank ones propose nothing.
+    """
+    block_words = max(block_words, 1)
+    split = F.transform(F.split("text", "\n", -1), F.trim)
+    held = saved(docs.where("text is not null and doc_id is not null").select(
+        "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform(split, lambda x: F.when(x == "", 0).otherwise(
+            F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1)).alias("words")
+    ).dropDuplicates(["doc_id"]), "lines")
+    each = saved(_open_runs(held.withColumn(
+        "gone", F.array().cast("array<int>")), block_words), "runs")
+    shared = each.groupBy("run").agg(F.min("doc_id").alias("first"),
+                                     F.count("*").alias("n")).where("n > 1")
+    # A holder's place in the order of its run is drawn from its hash, which
+    # needs no sorting of all holders of a common run in one task.
+    place = F.col("n") * F.pmod(F.xxhash64("doc_id", F.lit("turn")),
+                                F.lit(1 << 30)) / (1 << 30)
+    holders = saved(each.join(shared, "run").select(
+        "run", "doc_id", "first", F.when(F.col("doc_id") == F.col("first"), 0)
+        .otherwise(F.greatest(F.lit(1), F.ceil(F.log(float(GROWTH), place))))
+        .cast("int").alias("turn")), "holders")
+    found = saved(_common(holders.where("turn > 0").select(
+        "doc_id", F.col("first").alias("other")).distinct(), held, block_words),
+        "common")
+
+    def gone() -> DataFrame:
+        return found.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+
+    for turn in range(1, (holders.agg(F.max("turn")).first()[0] or 0) + 1):
+        others = holders.where(F.col("turn") == turn).select(
+            "run", F.col("doc_id").alias("other"))
+        pairs = _open_runs(held.join(gone(), "doc_id"), block_words).join(
+            others, "run").where("other < doc_id").select("doc_id", "other")
+        found = found.union(saved(_common(pairs.distinct(), held, block_words),
+                                  "common"))
+    return gone().where(F.size("gone") > 0).withColumnRenamed("gone", "lines")
 
 
 def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS,

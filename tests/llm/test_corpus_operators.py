@@ -129,6 +129,25 @@ def test_repeated_lines_go_from_the_later_document(docs, texts):
     assert out[7]["text"] == "ONE" and out[7]["n_removed"] == -1
 
 
+def test_repeated_lines_equal_a_comparison_with_all_earlier_documents(spark):
+    draw = random.Random(3)
+    common = ["one two three four five six", "a b", "c d", "e f g", "", "h"]
+    texts = [[draw.choice(common) if draw.random() < 0.6 else f"own {i} {j} x y z"
+              for j in range(draw.randint(1, 7))] for i in range(120)]
+    texts[0] = [common[0], "own", common[0]]
+    want = {}
+    for i, own in enumerate(texts):
+        size = [len(x.split()) for x in own]
+        gone = {x for other in texts[:i]
+                for x in lines.common_lines(own, other, size, lines.BLOCK_WORDS)}
+        if gone:
+            want[i] = sorted(gone)
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)],
+                                 "doc_id long, text string")
+    out = by_id(lines.repeated_lines(docs))
+    assert {i: sorted(r["lines"]) for i, r in out.items()} == want
+
+
 def test_patience_alignment_keeps_order():
     assert lines.aligned([1, 2, 3, 9, 4], [1, 3, 2, 9, 4]) in (
         [(0, 0), (1, 2), (3, 3), (4, 4)], [(0, 0), (2, 1), (3, 3), (4, 4)])
