@@ -7,6 +7,8 @@ reads it. All stages but the last keep the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,21 @@ from mercatus.llm import bpe, jobs, lines, minhash, mixing, quality
 from mercatus.llm.tables import read, saved, unused_name
 
 
+def with_ids(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which tells documents apart by ``doc_id``, to all rows.
+
+    Meanwhile rows without an id have one made from their text, above usual ids,
+    so that they count as later documents and only equal texts share one.
+    """
+    own = unused_name(docs, "own_id")
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    if docs.schema["doc_id"].dataType.simpleString() == "string":
+        made = made.cast("string")
+    filled = docs.withColumn(own, F.col("doc_id")).withColumn(
+        "doc_id", F.coalesce("doc_id", made))
+    return step(filled).withColumn("doc_id", F.col(own)).drop(own)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return quality.keep_good(docs, jobs.trained_quality(spark, tables_dir))
@@ -36,18 +53,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame,
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame,
                          tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return minhash.one_of_each_group(docs)
+    return with_ids(docs, minhash.one_of_each_group)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame,
                    tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    copies, key = unused_name(docs, "copies"), unused_name(docs, "mixed_id")
-    taken = mixing.mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias(key), F.col("copies").alias(copies))
-    return (docs.join(taken, F.col("doc_id") == F.col(key))
-            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-            .drop(copies, key))
+    def mixed(docs: DataFrame) -> DataFrame:
+        copies, key = unused_name(docs, "copies"), unused_name(docs, "mixed_id")
+        taken = mixing.mix_sources(docs).where("copies > 0").select(
+            F.col("doc_id").alias(key), F.col("copies").alias(copies))
+        return (docs.join(taken, F.col("doc_id") == F.col(key))
+                .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+                .drop(copies, key))
+
+    return with_ids(docs, mixed)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -217,9 +217,15 @@ def keep_good(docs: DataFrame, machine: FactorisationMachine,
               good: float = GOOD_SCORE) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that score ``good`` or more.
 
-    A copy scores like its original, so rows that repeat stay or go together.
-    Rows without a ``doc_id`` go.
+    Each row is judged by its own text, whether it has a ``doc_id`` or not. A copy
+    scores like its original, so rows that repeat stay or go together.
     """
-    bad = score_quality(docs, machine).where(F.col("score") < good).select(
-        "doc_id").distinct()
-    return docs.where(F.col("doc_id").isNotNull()).join(bad, "doc_id", "left_anti")
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, *entries in text_features(batch.column(at)):
+                score = machine.scores(*entries).astype(float)
+                yield batch.slice(first, len(score)).filter(pa.array(score >= good))
+
+    return docs.mapInArrow(kept, docs.schema)

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercatus.llm import (bpe, cosine, lines, minhash, mixing, personal, quality,
                           repeats, sharding, topk)
 
@@ -221,6 +222,17 @@ def test_quality_is_learnt_from_unseen_labels(spark):
     assert np.mean(right) > 0.97 and 0 <= out[600]["score"] <= 1
 
 
+def test_good_documents_without_an_id_stay(spark):
+    rows = [(None if i < 3 else i, words(i, 60), "a") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    machine = quality.fit_machine([])  # scores every text one half
+    assert quality.keep_good(docs, machine, 0.6).count() == 0
+    for kept in (quality.keep_good(docs, machine, 0.4),
+                 corpus_pipeline.drop_near_duplicates(spark, docs, ""),
+                 corpus_pipeline.mix_to_weights(spark, docs, "")):
+        assert {tuple(r) for r in kept.collect()} == set(rows)
+
+
 def test_pairwise_factors_equal_the_double_sum():
     draw = np.random.default_rng(1)
     v, x = draw.normal(size=(6, 3)), draw.normal(size=6)
