@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercatus.llm import (bpe, cosine, lines, minhash, mixing, personal, quality,
-                          repeats, sharding, topk)
+from mercatus.llm import (bpe, cosine, exact, lines, minhash, mixing, personal,
+                          phrases, quality, ranked, repeats, sharding, topk)
 from mercatus.llm.tables import read
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -97,3 +97,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in the case of A to Z at most."""
+    return exact.equal_texts(read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two or three words in each language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked.search(read(spark, tables_dir, "documents"),
+                         read(spark, tables_dir, "benchmark"))

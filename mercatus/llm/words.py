@@ -61,9 +61,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, end and text number of every word; words never cross texts."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, at: np.ndarray,
+               between: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """Start, end and text number of every word; words never cross texts.
+    ``between`` tells for each byte value whether it separates words."""
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -82,3 +84,15 @@ def span_hashes(data: np.ndarray, start: np.ndarray,
               out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start]
                + (end - start).astype(np.uint64))
+
+
+def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The spans ``data[start:end]``, in rising order, as binary values."""
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[start] += 1
+    edges[end] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    ends = np.concatenate(([0], np.cumsum(end - start)))
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(start),
+        [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[inside])])
