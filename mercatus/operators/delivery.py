@@ -4,8 +4,7 @@ the effect of delays on review scores and the monthly on-time trend.
 Two grains are used.  Order grain counts each distinct order once.  Item
 grain counts an order once per distinct item (once if it has none), as the
 master does; instead of joining items onto orders, each order carries its item
-count as a frequency weight, so the item-grain statistics never fan out
-(exact weighted medians use ``percentile``'s frequency argument).
+count as a frequency weight, so the item-grain statistics never fan out.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.percentile import exact_percentile
 from ..functions.sampling import lowest_hashes
 from ..functions.stats import correlation_p_value, t_test_p_value
 from .master import (calendar_columns, delivery_timing, distinct_items,
@@ -60,7 +60,7 @@ def delivery_stats(orders: DataFrame, items: DataFrame) -> DataFrame:
     return d.agg(
         F.sum("w").alias("rows"),
         _wavg("delivery_days").alias("mean_days"),
-        F.percentile("delivery_days", 0.5, F.col("w")).alias("median_days"),
+        exact_percentile(d, "delivery_days", 0.5, "w").alias("median_days"),
         F.try_divide(F.sum(F.when(late, F.col("w")).otherwise(0))
                      .cast("double"), F.sum("w")).alias("late_rate"),
         _wavg("delay_days", cond=late).alias("mean_delay_when_late"))
@@ -129,8 +129,8 @@ def delay_summary(orders: DataFrame, items: DataFrame,
     return d.agg(
         F.sum("w").alias("rows"),
         _wavg("delay_days").alias("mean_delay"),
-        F.percentile(x, 0.5, F.col("w")).alias("median_delay"),
-        F.percentile(x, 0.9, F.col("w")).alias("p90_delay"),
+        exact_percentile(d, "delay_days", 0.5, "w").alias("median_delay"),
+        exact_percentile(d, "delay_days", 0.9, "w").alias("p90_delay"),
         share(x < 0).alias("early_pct"),
         share(x > 0).alias("late_pct"),
         share(x > severe).alias("severe_pct"))
@@ -498,3 +498,24 @@ def review_text_profile(reviews: DataFrame) -> DataFrame:
         F.avg(F.when(message.isNotNull(), 1.0).otherwise(0.0))
         .alias("message_share"),
         F.avg(F.char_length(message)).alias("mean_message_chars"))
+
+
+def delivery_stages(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per purchase month of delivered orders: mean days to approval, to carrier
+    handover and in transit, and how many late orders the seller handed over
+    after the latest shipping limit of their items."""
+    limits = distinct_items(items).groupBy("order_id").agg(
+        F.max("shipping_limit_date").alias("limit"))
+    late = F.col("delay_days") > 0
+    by_seller = late & (F.col("order_delivered_carrier_date") > F.col("limit"))
+    return arrived_orders(orders).join(limits, "order_id", "left").groupBy(
+        "order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.avg(C.days_between(a, b)).alias(name) for name, a, b in (
+            ("approval_days", "order_purchase_timestamp", "order_approved_at"),
+            ("handling_days", "order_approved_at", "order_delivered_carrier_date"),
+            ("transit_days", "order_delivered_carrier_date",
+             "order_delivered_customer_date"))],
+        F.count_if(late).alias("late"),
+        F.count_if(by_seller).alias("late_by_seller")).withColumn(
+        "late_by_seller_pct", C.pct(F.col("late_by_seller"), F.col("late")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
+from ..functions.percentile import exact_percentiles
 from ..functions.running import running_totals
 from .master import delivery_timing, distinct_orders, first_items
 
@@ -245,6 +246,7 @@ def median_deviations(scored: DataFrame, features: list[str]) -> DataFrame:
                  F.col(f).cast("double").alias("value"))
         for f in features])).alias("r")).select("r.*").filter(
         F.col("value").isNotNull())
-    meds = long.groupBy("feature").agg(F.median("value").alias("_med"))
+    meds = exact_percentiles(long, "value", [0.5], by=["feature"]).select(
+        "feature", F.col("percentile").alias("_med"))
     return long.join(F.broadcast(meds), "feature").select(
         "feature", (F.col("value") - F.col("_med")).alias("attribution"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.percentile import exact_medians, exact_percentiles
 from ..functions.running import running_totals
 from .master import (delivery_timing, distinct_orders, first_items,
                      payments_per_order, translate_categories)
@@ -202,17 +203,16 @@ def feature_medians(base: DataFrame,
     """Per feature: non-null count, exact median, and the mean and
     population deviation after filling nulls with the median."""
     cols = base.select(*[F.col(f).cast("double").alias(f) for f in features])
-    first = C.one_row(cols.agg(*[
-        F.struct(F.median(f).alias("median"), F.count(f).alias("n")).alias(f)
-        for f in features]))
+    known = C.one_row(cols.agg(*[F.count(f).alias(f) for f in features]))
+    medians = exact_medians(cols, features)
     filled = cols.select(*[
-        F.coalesce(F.col(f), first[f]["median"]).alias(f) for f in features])
+        F.coalesce(F.col(f), medians[f]).alias(f) for f in features])
     stats = C.one_row(filled.agg(*[
         F.struct(F.avg(f).alias("mean"),
                  F.stddev_pop(f).alias("sd")).alias(f) for f in features]))
     rows = [F.struct(F.lit(f).alias("feature"),
-                     first[f]["n"].alias("non_null"),
-                     first[f]["median"].alias("median"),
+                     known[f].alias("non_null"),
+                     medians[f].alias("median"),
                      stats[f]["mean"].alias("mean"),
                      stats[f]["sd"].alias("stddev_pop"))
             for f in features]
@@ -224,7 +224,7 @@ def feature_medians(base: DataFrame,
 def impute_medians(raw: DataFrame, features: Sequence[str] = FEATURES
                    ) -> DataFrame:
     """Fill each feature's nulls with its exact median over all rows."""
-    meds = C.one_row(raw.agg(*[F.median(f).alias(f) for f in features]))
+    meds = exact_medians(raw, features)
     return raw.select(
         "order_id", *[F.coalesce(F.col(f), meds[f]).alias(f)
                       for f in features], "is_late")
@@ -289,10 +289,10 @@ def request_features(requests: DataFrame, tables: Mapping[str, DataFrame],
                                   .alias("_rate")))
     states = tables["customers"].select(
         "customer_id", C.clean_state("customer_state").alias("_st"))
-    promised = (past.join(states, "customer_id")
-                .filter(F.col("_st").isNotNull()
-                        & F.col("estimated_days").isNotNull())
-                .groupBy("_st").agg(F.median("estimated_days").alias("_days")))
+    promised = exact_percentiles(
+        past.join(states, "customer_id").filter(F.col("_st").isNotNull()),
+        "estimated_days", [0.5], by=["_st"]).select(
+        "_st", F.col("percentile").alias("_days"))
     r = (requests
          .withColumn("_st", C.clean_state("customer_state"))
          .join(rates, requests["product_category_name_english"]

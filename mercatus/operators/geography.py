@@ -8,13 +8,16 @@ that rank them run over those few rows only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.percentile import exact_percentiles
 from .delivery import arrived_orders, orders_with_state, timed_orders
-from .master import (distinct_items, distinct_orders, order_payment_totals,
-                     translate_categories)
+from .master import (delivery_timing, distinct_items, distinct_orders,
+                     order_payment_totals, translate_categories)
 
 
 def _state_orders(orders: DataFrame, payments: DataFrame,
@@ -258,3 +261,58 @@ def state_map_points(scorecard: DataFrame, centroids: DataFrame) -> DataFrame:
         "customer_state", "gmv", "orders", "late_rate",
         F.coalesce(F.col("lat"), F.lit(0.0)).alias("lat"),
         F.coalesce(F.col("lon"), F.lit(0.0)).alias("lon"))
+
+
+def prefix_locations(geolocation: DataFrame) -> DataFrame:
+    """``prefix``, ``lat`` and ``lng``: where a zip code prefix lies, by the
+    medians of its distinct points."""
+    points = geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias("prefix"),
+        F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng")).distinct()
+    axes = points.select("prefix", F.explode(F.array(*[F.struct(
+        F.lit(axis).alias("axis"), F.col(axis).alias("value"))
+        for axis in ("lat", "lng")])).alias("a")).select("prefix", "a.*")
+    return exact_percentiles(axes, "value", [0.5], by=["prefix", "axis"]).groupBy(
+        "prefix").agg(*[F.max(F.when(F.col("axis") == axis, F.col("percentile")))
+                        .alias(axis) for axis in ("lat", "lng")])
+
+
+def great_circle_km(a: tuple[str, str], b: tuple[str, str],
+                    radius: float = 6371.0) -> Column:
+    """Distance of two (latitude, longitude) pairs of columns on a sphere."""
+    lat, other = F.radians(a[0]), F.radians(b[0])
+    half = (F.pow(F.sin((other - lat) / 2), 2) + F.cos(lat) * F.cos(other)
+            * F.pow(F.sin((F.radians(b[1]) - F.radians(a[1])) / 2), 2))
+    return 2 * radius * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def delivery_by_distance(tables: Mapping[str, DataFrame],
+                         bands: tuple[int, ...] = (0, 100, 500, 1000, 2000)
+                         ) -> DataFrame:
+    """Delivery time, lateness and freight of parcels by the distance between
+    seller and customer. A parcel is what one seller sends for one order."""
+    parcels = distinct_items(tables["order_items"]).groupBy(
+        "order_id", "seller_id").agg(F.sum("freight_value").alias("freight"))
+    arrived = delivery_timing(distinct_orders(tables["market_orders"])).where(
+        "order_delivered_customer_date is not null").select(
+        "order_id", "customer_id", "delivery_days", "is_late")
+    places = prefix_locations(tables["geolocation"])
+    sent = parcels.join(arrived, "order_id")
+    for side in ("seller", "customer"):
+        sent = sent.join(tables[f"{side}s"].select(f"{side}_id", F.col(
+            f"{side}_zip_code_prefix").alias(f"{side}_at")), f"{side}_id", "left")
+        sent = sent.join(places.select(
+            F.col("prefix").alias(f"{side}_at"), F.col("lat").alias(f"{side}_lat"),
+            F.col("lng").alias(f"{side}_lng")), f"{side}_at", "left")
+    km = great_circle_km(("seller_lat", "seller_lng"),
+                         ("customer_lat", "customer_lng"))
+    band = F.when(F.col("km").isNull(), "unknown")
+    for low, high in zip(bands, bands[1:]):
+        band = band.when(F.col("km") <= high, f"{low}-{high}")
+    return sent.withColumn("km", km).groupBy(
+        band.otherwise(f"{bands[-1]}+").alias("band")).agg(
+        F.count(F.lit(1)).alias("parcels"), F.avg("km").alias("mean_km"),
+        F.avg("delivery_days").alias("mean_days"),
+        F.avg("is_late").alias("late_rate"),
+        F.avg(C.money("freight")).alias("mean_freight"))

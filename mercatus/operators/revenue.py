@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.percentile import exact_percentile
 from ..functions.running import running_totals
 from .master import (distinct_items, distinct_orders, item_counts,
                      order_payment_totals, order_values, payments_per_order,
@@ -53,7 +54,7 @@ def revenue_summary(orders: DataFrame, items: DataFrame, payments: DataFrame,
         C.money(F.sum("order_value")).alias("gmv"),
         F.count(F.lit(1)).alias("orders"),
         F.avg(C.money("order_value")).alias("mean_order_value"),
-        F.median(C.money("order_value")).alias("median_order_value"),
+        exact_percentile(ov, "order_value", 0.5).alias("median_order_value"),
         F.count_distinct("customer_unique_id").alias("customers"),
         F.sum(F.coalesce("item_rows", F.lit(1))).alias("_master_rows"))
     sellers = (distinct_items(items)
@@ -236,9 +237,9 @@ def payment_mix_by_value(orders: DataFrame, payments: DataFrame,
     order value and among those at or below the lower one."""
     typed = typed_order_values(orders, payments).withColumn(
         "value", C.money("payment_value"))
-    q = typed.select(F.percentile("value", [low, high])).scalar()
     banded = typed.select("value", "payment_type",
-                          q[0].alias("q_low"), q[1].alias("q_high"))
+                          exact_percentile(typed, "value", low).alias("q_low"),
+                          exact_percentile(typed, "value", high).alias("q_high"))
     high_rows = banded.filter(F.col("value") > F.col("q_high")).select(
         F.lit("high").alias("band"), F.col("q_high").alias("threshold"),
         "payment_type")

@@ -102,3 +102,8 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.review_text_profile(Tables(spark, tables_dir)["order_reviews"])
+
+
+def delivery_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return D.delivery_stages(t["market_orders"], t["order_items"])

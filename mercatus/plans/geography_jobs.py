@@ -81,3 +81,7 @@ def state_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return G.state_map_points(state_scorecard(spark, tables_dir),
                               t["state_centroids"])
+
+
+def delivery_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.delivery_by_distance(Tables(spark, tables_dir))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import master as M
 from ..operators import quality as Q
-from ..session import work_path
+from ..session import fresh_work_path, work_path
+from ..sources.csv import read_master_csv, write_master_csv
 from ..sources.ingest import ingest_tables
 from ..sources.store import read_current, write_version
 from ..sources.tables import RAW_TABLES, Tables
@@ -83,3 +85,21 @@ def written_master(spark: SparkSession, tables_dir: str) -> DataFrame:
         return read_current(spark, base).select(*M.MASTER_COLUMNS)
     except FileNotFoundError:
         return build_order_master(spark, tables_dir)
+
+
+def export_order_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole master as CSV for use outside Spark, and return what a
+    reload of the files gives."""
+    master = M.build_master(Tables(spark, tables_dir))
+    path = fresh_work_path(spark, "order_master_csv")
+    write_master_csv(master, path)
+    return read_master_csv(spark, path, master.schema).select(
+        "order_id", "order_item_id", "order_approved_at", "order_month",
+        "order_quarter", "customer_zip_code_prefix", "review_comment_message",
+        F.col("payment_value").cast("double").alias("payment_value"), "delay_days")
+
+
+def order_contradictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.order_contradictions(t["market_orders"], t["order_items"],
+                                  t["order_payments"])

@@ -98,9 +98,6 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "order_items": ("order_id", "order_item_id"),
 }
 
-# Text values read as null from CSV exports.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
-
 
 def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select declared columns by name with their declared types.
@@ -134,42 +131,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return bind_schema(df, schema) if schema is not None else df
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export with a header: quoted fields may hold doubled
-    quotes, commas and line breaks, and the usual null tokens become null.
-
-    Every column is read as text first and then cast by name, so zip
-    prefixes keep their leading zeros and a byte-order mark never reaches a
-    column name.
-    """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("quote", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE")
-           .csv(path))
-    renamed = raw.toDF(*[c.lstrip("﻿").strip() for c in raw.columns])
-    cleaned = renamed.select(*[
-        F.when(F.trim(F.col(f"`{c}`")).isin(*NULL_TOKENS), None)
-        .otherwise(F.col(f"`{c}`")).alias(c) for c in renamed.columns])
-    schema = SCHEMAS.get(name)
-    if schema is None:
-        return cleaned
-    casts = []
-    for field in schema.fields:
-        if field.name not in cleaned.columns:
-            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif isinstance(field.dataType, T.TimestampNTZType):
-            casts.append(F.try_to_timestamp(F.col(field.name))
-                         .cast(T.TimestampNTZType()).alias(field.name))
-        elif isinstance(field.dataType, T.StringType):
-            casts.append(F.col(field.name))
-        else:
-            casts.append(F.col(field.name).try_cast(field.dataType)
-                         .alias(field.name))
-    declared = {f.name for f in schema.fields}
-    extras = [F.col(f"`{c}`") for c in cleaned.columns if c not in declared]
-    return cleaned.select(*casts, *extras)
-
-
 def load_tables(spark: SparkSession, base: str,
                 names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
     """Read several tables of one folder into a name-to-DataFrame mapping."""

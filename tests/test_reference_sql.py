@@ -11,7 +11,7 @@ from conftest import assert_rows_match, data_dir, duck_for
 JOB_MODULES = ["mercatus.plans.revenue_jobs", "mercatus.plans.quality_jobs",
                "mercatus.plans.delivery_jobs", "mercatus.plans.geography_jobs",
                "mercatus.plans.segment_jobs", "mercatus.plans.model_jobs",
-               "mercatus.plans.report_jobs"]
+               "mercatus.plans.report_jobs", "mercatus.plans.customer_jobs"]
 
 
 def find_job(name):
