@@ -142,6 +142,31 @@ def _safe(num: Column, den: Column) -> Column:
     return F.coalesce(C.ratio(num, den), F.lit(0.0))
 
 
+def monthly_metrics(scored: DataFrame, threshold: float = 0.5,
+                    score: str = "score") -> DataFrame:
+    """Per ``order_month``: orders, late ones, AUC (null if a class is empty) and
+    precision and recall at ``threshold`` (0 when undefined)."""
+    late = F.col("is_late") == 1
+    counts = scored.groupBy("order_month", score).agg(
+        F.count_if(late).alias("late"), F.count_if(~late).alias("other"))
+    below = running_totals(counts, score, [F.col(score)], {"upto": F.col("other")},
+                           partition_by=["order_month"])
+    hit = F.when(F.col(score) >= threshold, F.col("late")).otherwise(0)
+    flagged = F.when(F.col(score) >= threshold, F.col("late") + F.col("other")
+                     ).otherwise(0)
+    # A late order wins against all that score lower, and half against its equals.
+    wins = F.col("late").cast("double") * (F.col("upto") - F.col("other") / 2)
+    return below.groupBy("order_month").agg(
+        F.sum(F.col("late") + F.col("other")).alias("orders"),
+        F.sum("late").alias("late"), F.sum("other").alias("_other"),
+        F.sum(wins).alias("_wins"), F.sum(hit).alias("_hit"),
+        F.sum(flagged).alias("_flagged")).select(
+        "order_month", "orders", "late",
+        C.ratio(F.col("_wins"), F.col("late").cast("double") * F.col("_other"))
+        .alias("auc"), _safe(F.col("_hit"), F.col("_flagged")).alias("precision"),
+        _safe(F.col("_hit"), F.col("late")).alias("recall"))
+
+
 def threshold_metrics(scored: DataFrame, threshold: float = 0.5,
                       score: str = "score") -> DataFrame:
     """Precision, recall and F1 of the late class; 0 when undefined."""
@@ -250,3 +275,24 @@ def median_deviations(scored: DataFrame, features: list[str]) -> DataFrame:
         "feature", F.col("percentile").alias("_med"))
     return long.join(F.broadcast(meds), "feature").select(
         "feature", (F.col("value") - F.col("_med")).alias("attribution"))
+
+
+def order_alerts(orders: DataFrame, customers: DataFrame, scored: DataFrame,
+                 threshold: float | None) -> DataFrame:
+    """Orders with a ``late_probability``, the days left until their estimate, and
+    an alert for those that are overdue or at or above the threshold. Now is the
+    latest purchase of all orders."""
+    known = distinct_orders(orders)
+    now = known.agg(F.max("order_purchase_timestamp").alias("now"))
+    left = C.days_between(C.one_row(now)["now"], "order_estimated_delivery_date")
+    people = customers.select("customer_id", "customer_unique_id")
+    return (known.select("order_id", "customer_id", left.alias("days_left"))
+            .join(scored.select("order_id", "late_probability"), "order_id")
+            .join(people, "customer_id", "left")
+            .withColumn("overdue", F.col("days_left") < 0)
+            .withColumn("threshold", F.lit(threshold).cast("double"))
+            .select("order_id", "customer_unique_id", "days_left", "overdue",
+                    "late_probability", "threshold",
+                    F.coalesce(F.col("overdue") | (F.col("late_probability")
+                                                   >= F.col("threshold")),
+                               F.lit(False)).alias("alert")))

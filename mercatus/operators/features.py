@@ -41,14 +41,26 @@ MEDIAN_FEATURES = ("estimated_days", "product_weight_g", "price",
 
 
 def training_base(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Delivered orders with a delivery time, their first item, product,
-    seller and customer states and payment summary (one row per order)."""
-    orders = distinct_orders(tables["market_orders"]).filter(
-        (C.clean_status() == "delivered")
-        & F.col("order_delivered_customer_date").isNotNull())
-    orders = delivery_timing(orders).select(
+    """``order_base`` of delivered orders with a delivery time."""
+    return order_base(tables, (C.clean_status() == "delivered")
+                      & F.col("order_delivered_customer_date").isNotNull())
+
+
+def open_base(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``order_base`` of orders that are still under way."""
+    return order_base(tables, F.col("order_delivered_customer_date").isNull()
+                      & ~C.clean_status().isin("delivered", "canceled",
+                                               "unavailable"))
+
+
+def order_base(tables: Mapping[str, DataFrame], which: Column) -> DataFrame:
+    """Some distinct orders with their first item, product, seller and customer
+    states and payment summary (one row per order)."""
+    orders = delivery_timing(distinct_orders(tables["market_orders"]).filter(
+        which)).select(
         "order_id", "customer_id",
         F.col("order_purchase_timestamp").alias("purchase_ts"),
+        F.col("order_delivered_customer_date").alias("arrival_ts"),
         "estimated_days", "delay_days", "is_late")
     first = first_items(tables["order_items"]).select(
         "order_id", "product_id", "seller_id", "price", "freight_value")
@@ -67,7 +79,7 @@ def training_base(tables: Mapping[str, DataFrame]) -> DataFrame:
               .join(sellers, "seller_id", "left")
               .join(customers, "customer_id", "left"))
     return joined.select(
-        "order_id", "purchase_ts", "seller_id", "category",
+        "order_id", "purchase_ts", "arrival_ts", "seller_id", "category",
         C.money("price").alias("price"),
         C.money("freight_value").alias("freight_value"),
         C.money("payment_value").alias("payment_value"),
@@ -143,6 +155,44 @@ def category_prior_late_rate(base: DataFrame) -> DataFrame:
         .otherwise(overall).alias("category_late_rate"))
 
 
+def known_history(asked: DataFrame, past: DataFrame, since: str, key: str,
+                  value: str) -> DataFrame:
+    """``order_id`` and ``known``: the mean ``value`` of the ``past`` rows of the
+    same ``key`` whose time ``since`` lies before the order's purchase; null if
+    there are none.
+
+    Purchases and past rows are merged in time order, purchases first where both
+    fall on one instant, so nothing later can reach an order."""
+    events = asked.select(
+        "order_id", key, F.col("purchase_ts").alias("ts"), F.lit(0).alias("turn"),
+        F.lit(None).cast("double").alias("value")).unionByName(past.select(
+            F.lit(None).cast("string").alias("order_id"), key,
+            F.col(since).alias("ts"), F.lit(1).alias("turn"),
+            F.col(value).cast("double").alias("value"))).where(
+        F.col(key).isNotNull())
+    return earlier_totals(events, key, "ts", "turn", "value").where(
+        "turn = 0").select("order_id", F.try_divide("_prior_sum", "_prior_n")
+                           .alias("known"))
+
+
+def features_as_known(asked: DataFrame, past: DataFrame, since: str,
+                      rate: float) -> DataFrame:
+    """``raw_features`` of ``asked`` whose seller and category history comes from
+    the ``past`` rows before each purchase; ``rate`` is the late rate of a
+    category without any."""
+    def named(base: DataFrame) -> DataFrame:
+        return base.withColumn("category", F.coalesce("category", F.lit("unknown")))
+
+    ids = asked.select("order_id")
+    seller = known_history(asked, past, since, "seller_id", "delay_days")
+    category = known_history(named(asked), named(past), since, "category", "is_late")
+    return raw_features(
+        asked, ids.join(seller, "order_id", "left").select(
+            "order_id", F.coalesce("known", F.lit(0.0)).alias("seller_avg_delay")),
+        category.select("order_id", F.coalesce("known", F.lit(rate))
+                        .alias("category_late_rate")))
+
+
 def same_state(a: str | Column, b: str | Column) -> Column:
     """1 when both states are known and equal (trimmed, upper-cased)."""
     sa, sb = C.clean_state(a), C.clean_state(b)
@@ -172,13 +222,16 @@ def order_shape_features(base: DataFrame) -> DataFrame:
         freight_ratio("freight_value", "payment_value").alias("freight_ratio"))
 
 
-def raw_features(base: DataFrame) -> DataFrame:
-    """The thirteen features before filling gaps, with the label."""
+def raw_features(base: DataFrame, seller: DataFrame | None = None,
+                 category: DataFrame | None = None) -> DataFrame:
+    """The thirteen features before filling gaps, with the label. History comes
+    from earlier orders of ``base`` unless both its tables are given."""
     shape = order_shape_features(base)
     return (base
             .join(shape, "order_id")
-            .join(seller_prior_delay(base), "order_id")
-            .join(category_prior_late_rate(base), "order_id")
+            .join(seller_prior_delay(base) if seller is None else seller, "order_id")
+            .join(category_prior_late_rate(base) if category is None else category,
+                  "order_id")
             .select(
                 "order_id",
                 F.col("estimated_days").cast("double").alias("estimated_days"),
@@ -221,10 +274,11 @@ def feature_medians(base: DataFrame,
         .select("r.*")
 
 
-def impute_medians(raw: DataFrame, features: Sequence[str] = FEATURES
-                   ) -> DataFrame:
-    """Fill each feature's nulls with its exact median over all rows."""
-    meds = exact_medians(raw, features)
+def impute_medians(raw: DataFrame, features: Sequence[str] = FEATURES,
+                   meds: Mapping[str, Column] | None = None) -> DataFrame:
+    """Fill each feature's nulls with its exact median over all rows, or with
+    the given medians."""
+    meds = meds or exact_medians(raw, features)
     return raw.select(
         "order_id", *[F.coalesce(F.col(f), meds[f]).alias(f)
                       for f in features], "is_late")

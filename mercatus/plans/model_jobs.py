@@ -9,6 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import month_start
+from ..functions.percentile import exact_medians
 from ..operators import attribution as A
 from ..operators import evaluation as E
 from ..operators import features as X
@@ -184,3 +186,67 @@ def feature_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = read_current(spark, output_base(spark, tables_dir,
                                             "training_table"))
     return A.attributions(table, trees, X.FEATURES)
+
+
+def late_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the model would have done, by month, on orders placed after the
+    cut-off date, had it been trained on what was delivered before it.
+
+    Configuration, fit, medians and fallback rate come from the earlier part
+    alone, and an order's history from deliveries before its purchase."""
+    ensure_checkpoint_dir(spark)
+    cutoff = F.lit(SETTINGS.backtest_cutoff).cast("timestamp_ntz")
+    base = _base(spark, tables_dir).checkpoint()
+    earlier = base.where(F.col("arrival_ts") < cutoff)
+    later = base.where(F.col("purchase_ts") >= cutoff)
+    labelled = X.training_orders(earlier)
+    rate = labelled.agg(F.avg("is_late")).first()[0]
+
+    def features(asked: DataFrame) -> DataFrame:
+        return X.features_as_known(asked, base, "arrival_ts", rate or 0.0)
+
+    raw = features(earlier).checkpoint()
+    medians = exact_medians(raw, X.FEATURES)
+    path = output_base(spark, tables_dir, "backtest_training")
+    write_version(X.impute_medians(raw, meds=medians)
+                  .join(X.stratified_folds(labelled).drop("is_late"), "order_id")
+                  .join(X.class_weights(labelled).drop("is_late"), "order_id"), path)
+    table = read_current(spark, path)
+    trees_path = output_base(spark, tables_dir, "backtest_trees")
+    write_version(M.fit_boosted(table), trees_path)
+    trees = M.collect_trees(read_current(spark, trees_path))
+    names = {i: f"score_{i}" for i in range(len(M.BOOSTED_CONFIGS))}
+    scores = M.boosted_scores(table, trees, names).checkpoint()
+    best, _ = M.choose_config(scores)
+    asked = X.impute_medians(features(later), meds=medians)
+    scored = M.boosted_scores(asked, {(best, M.ALL_FOLDS): trees.get(
+        (best, M.ALL_FOLDS), [])}, {best: "score"}).select("order_id", "score")
+    return E.monthly_metrics(later.select(
+        "order_id", "is_late", month_start("purchase_ts").alias("order_month"))
+        .join(scored, "order_id").checkpoint())
+
+
+def open_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order still under way: days left, the saved model's probability that
+    it arrives late, and whether to warn the customer.
+
+    The alert threshold is the best one on the saved out-of-fold scores."""
+    ensure_checkpoint_dir(spark)
+    model = M.load_boosted(spark, saved_model_path(spark, tables_dir))
+    scores = read_current(spark, output_base(spark, tables_dir,
+                                             "out_of_fold_scores"))
+    best, _ = M.choose_config(scores)
+    threshold = E.youden_threshold(
+        E.roc_curve(scores, f"score_{best}"), scores, f"score_{best}").first()
+    tables = Tables(spark, tables_dir)
+    past = _base(spark, tables_dir).checkpoint()
+    rate = past.agg(F.avg("is_late")).first()[0]
+    # History is never missing, so its medians do not matter here.
+    medians = exact_medians(X.features_as_known(
+        past, past, "purchase_ts", rate or 0.0), X.FEATURES)
+    rows = X.impute_medians(X.features_as_known(
+        X.open_base(tables), past, "purchase_ts", rate or 0.0), meds=medians)
+    scored = M.boosted_scores(rows.select("order_id", *X.FEATURES), {
+        (0, M.ALL_FOLDS): model}, {0: "late_probability"})
+    return E.order_alerts(tables["market_orders"], tables["customers"], scored,
+                          threshold and threshold["threshold"])

@@ -35,6 +35,8 @@ class ReportSettings:
     # Segment migration compares the customer base before this instant with
     # the base now.
     migration_cutoff: datetime = datetime(2021, 1, 1, 0, 0, 0)
+    # The late-delivery model is tested on purchases from this instant on.
+    backtest_cutoff: datetime = datetime(2021, 1, 1, 0, 0, 0)
     extra: dict = field(default_factory=dict)
 
 
