@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercatus.llm.bitmaps import bitmap, may_hold
 from mercatus.llm.graph import components
 from mercatus.llm.tables import saved
 from mercatus.llm.words import (LOWER, mix, span_hashes, text_slices,
@@ -167,9 +168,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int,
 
     pairs = saved(pairs, "candidates")
     wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text")).join(
-        wanted, F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"])
+    held = bitmap(wanted.select(F.xxhash64("a")))
+
+    def among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(held, batch.column(2).to_numpy())))
+
+    # Only texts that may be wanted are moved.
     kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(
+        F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash")
+    ).mapInArrow(among, f"id {kind}, text string, hash long").join(
+        wanted, F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"])
     return (pairs
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")),
                   "a")
