@@ -22,12 +22,12 @@ from mercatus.llm.words import (LOWER, mix, span_hashes, spelled, text_slices,
                                 word_spans)
 
 #: Suffixes whose tree one task builds at a time.
-GROUP_SUFFIXES = 8_000_000
+GROUP_SUFFIXES = 5_000_000
 #: A word that starts more than this part of a group's suffixes is divided by the
 #: words that follow it.
 HEAVY_PART = 8
 #: Text whose suffixes a task counts before it hands them on.
-HELD_BYTES = 40_000_000
+HELD_BYTES = 24_000_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
