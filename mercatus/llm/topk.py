@@ -95,7 +95,8 @@ def top_products(table: DataFrame, is_query: Column, k: int = 5,
     are candidates. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``,
     with fewer than ``k`` rows where there are fewer candidates. Vectors that are
     null, empty or not finite take no part; a shorter vector counts as if filled
-    up with zeros. Rows with equal ids never match each other.
+    up with zeros. Rows with equal ids never match each other; they are one query,
+    with the least of their vectors, and a candidate each.
 
     Shards are visited in waves, the first of one shard and each of the others
     twice as large as all before, and a wave starts from the scores of those
@@ -108,6 +109,7 @@ def top_products(table: DataFrame, is_query: Column, k: int = 5,
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     shards = max(1, -(-count // BLOCK_ROWS))
     queries = saved(rows.join(marked, F.col("id") == F.col("vec_id"), "left_semi")
+                    .groupBy("id").agg(F.min("vector").alias("vector"))
                     .withColumn("part", block(F.col("id"), -(-shards // 8))),
                     "queries")
     candidates = rows.withColumn("shard", block(F.col("id"), shards))
