@@ -12,6 +12,7 @@ import base64
 import hashlib
 import json
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,6 +38,9 @@ RANK_BUCKETS = 1 << 14
 #: Text that one task encodes at a time, and words it gathers before handing on.
 PART_BYTES = 48_000_000
 WORDS_HELD = 400_000
+#: Characters of a stretch. A longer piece is encoded in stretches that overlap
+#: by half, because the fold's work grows with the square of the length.
+STRETCH = 64
 #: Bytes of rows that are packed at a time for a shuffle.
 PACK_BYTES = 32_000_000
 
@@ -110,6 +114,76 @@ def encode_piece(piece: Column, ranks: Column) -> Column:
         F.hex(F.encode(piece, "UTF-8")), lambda word: folded(tables, word)))
 
 
+def stretches(piece: str) -> list[str]:
+    """The overlapping stretches of a long piece, in order."""
+    step = STRETCH // 2
+    return [piece[a:a + STRETCH] for a in range(0, len(piece) - step, step)]
+
+
+def _merged(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a few bytes, for text whose stretches do not fit together."""
+    parts = [data[i:i + 1] for i in range(len(data))]
+    while True:
+        pairs = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
+        least = min(pairs, default=len(ranks))
+        if least == len(ranks):
+            return [ranks[x] for x in parts]
+        at = pairs.index(least)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+
+class PieceIds(dict):
+    """Ids of pieces, as little-endian bytes; those of a long piece are put
+    together from its stretches when they are first asked for.
+
+    Ids are the encoding of their text exactly if each two neighbours are the
+    encoding of theirs, since a first merge across any other border would happen
+    between the two alone as well. So two encodings that overlap may be joined at
+    any token that both have at the same place. Where two stretches share none,
+    as in some periodic text, the second is encoded again from a token of the
+    first on, and from ever earlier ones until that token comes out again.
+    """
+
+    def __init__(self, ids: dict[str, bytes], ranks: dict[bytes, int]) -> None:
+        super().__init__(ids)
+        self.ranks = ranks
+        self.sizes: dict[int, int] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if not self.sizes:
+            self.sizes.update((i, len(x)) for x, i in self.ranks.items())
+        data = piece.encode()
+        ids: list[int] = []
+        starts: list[int] = []
+        begin = 0
+        for part in stretches(piece):
+            found = np.frombuffer(self[part], "<i4").tolist()
+            end = begin + len(part.encode())
+            if not self._join(ids, starts, found, begin):
+                back = 2
+                while not self._join(ids, starts, _merged(
+                        data[starts[-min(back, len(ids))]:end], self.ranks),
+                        starts[-min(back, len(ids))]):
+                    back *= 4
+            begin += len(part[:STRETCH // 2].encode())
+        self[piece] = out = np.array(ids, "<i4").tobytes()
+        return out
+
+    def _join(self, ids: list[int], starts: list[int], found: list[int],
+              begin: int) -> bool:
+        """Go on with the ids ``found`` from ``begin`` on, if a token is shared."""
+        places = np.cumsum([begin, *map(self.sizes.__getitem__, found)]).tolist()
+        if begin == 0:
+            ids[:], starts[:] = found, places[:-1]
+            return True
+        for i, (token, place) in enumerate(zip(found, places)):
+            at = bisect_left(starts, place)
+            if at < len(ids) and starts[at] == place and ids[at] == token:
+                ids[at:], starts[at:] = found[i:], places[i:-1]
+                return True
+        return False
+
+
 def read_rank_file(spark: SparkSession, path: str) -> dict[bytes, int]:
     """The ranks in a file that Spark's driver can open, or else read by Spark."""
     if "://" not in path:
@@ -120,12 +194,16 @@ def read_rank_file(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 def _word_ids(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``part``, ``word`` and ``ids``: every distinct piece of every part of the
-    corpus. Each piece is encoded once, however many parts have it."""
+    corpus, long ones in stretches. Each piece is encoded once, however many parts have it."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT_PATTERN).findall
         seen: dict[int, set[str]] = {}
 
         def found() -> pa.RecordBatch:
+            for own in seen.values():
+                for long in [w for w in own if len(w) > STRETCH]:
+                    own.remove(long)
+                    own.update(stretches(long))
             part = np.repeat(np.fromiter(seen, np.int32, len(seen)),
                              [len(x) for x in seen.values()])
             word = pa.array([w for x in seen.values() for w in x], pa.string())
@@ -193,8 +271,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The corpus is dealt into parts of about ``PART_BYTES`` by ``doc_id``. The
     distinct pieces of all parts are encoded by the fold, and each part then
     looks up its pieces in its own share of that table, so no task holds more
-    than one part and the words in it. The fold's work on a piece grows with the
-    square of the piece's length (a run of letters, digits or marks).
+    than one part and the words in it. Long pieces (runs of letters, digits or
+    marks) are encoded in stretches, so that the work grows with their length.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -211,9 +289,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             ends = ids.offsets.to_numpy() * 4
             data = ids.values.to_numpy(zero_copy_only=False).astype(
                 "<i4").tobytes()
-            table = {w: data[a:b] for w, a, b in zip(
+            table = PieceIds({w: data[a:b] for w, a, b in zip(
                 words["word"].to_pylist(), ends[:-1].tolist(),
-                ends[1:].tolist())}
+                ends[1:].tolist())}, ranks)
         out = [pa.array(np.frombuffer(b"".join(map(
             table.__getitem__, split(t.as_py()))), "<i4")) for t in part["text"]]
         ends = np.concatenate(([0], np.cumsum([len(x) for x in out])))
