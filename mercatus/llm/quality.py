@@ -163,7 +163,8 @@ def train_quality(docs: DataFrame, labels: DataFrame,
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null
     in either are left out. At most ``max_rows`` documents are read, with all
-    of their text, turned into features in tasks and fitted on the driver.
+    of their text, turned into features in tasks and fitted in one more task, so
+    that Spark's driver receives nothing but the fitted weights.
     """
     chosen = (labels.where(F.col("quality").isNotNull()
                            & F.col("doc_id").isNotNull())
@@ -186,11 +187,29 @@ def train_quality(docs: DataFrame, labels: DataFrame,
                               for a, b in zip(begins, ends)], pa.binary()),
                 ], ["label", "features", "values"])
 
-    got = rows.mapInArrow(featured,
-                          "label int, features binary, values binary").toArrow()
-    examples = sorted(zip(*(c.to_pylist() for c in got.columns)))
-    return fit_machine([(label, np.frombuffer(f, "<i4"), np.frombuffer(v, "<f4"))
-                        for label, f, v in examples])
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sorted, because the order in which a shuffle brings rows is open.
+        examples = sorted(row for batch in batches for row in zip(
+            *(column.to_pylist() for column in batch.columns)))
+        if examples:
+            machine = fit_machine([
+                (label, np.frombuffer(f, "<i4"), np.frombuffer(v, "<f4"))
+                for label, f, v in examples])
+            yield pa.RecordBatch.from_pylist([{
+                "weights": machine.weights.astype("<f4").tobytes(),
+                "vectors": machine.vectors.astype("<f4").tobytes(),
+                "bias": machine.bias}])
+
+    found = (rows.mapInArrow(featured,
+                             "label int, features binary, values binary")
+             .repartition(1)
+             .mapInArrow(fitted, "weights binary, vectors binary, bias double")
+             .collect())
+    if not found:
+        return fit_machine([])
+    return FactorisationMachine(
+        np.frombuffer(found[0].weights, "<f4"),
+        np.frombuffer(found[0].vectors, "<f4").reshape(-1, FACTORS), found[0].bias)
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
