@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercatus.llm.tables import saved, unused_name
+from mercatus.llm.tables import saved, unused_name, with_ids
 
 #: A common block with fewer words stays: greetings, headings and the like
 #: repeat in documents that have nothing to do with each other.
@@ -211,17 +211,22 @@ def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS,
     """``docs`` with repeated passages deleted from ``text``.
 
     All rows and columns stay, and a column ``removed`` gives the number
-    of deleted lines. A null text or ``doc_id`` stays as it is. A document whose
-    every line is deleted keeps an empty text. Rows that repeat a ``doc_id`` are
-    edited alike. Passages repeated inside one document stay.
+    of deleted lines. A null text stays as it is. A document whose every line is
+    deleted keeps an empty text. Rows with equal ids and texts are edited alike.
+    Rows without an id, and further texts under one id, count as later documents.
+    Passages repeated inside one document stay.
     """
     gone, key = (unused_name(docs, f"{removed}_{x}") for x in ("at", "id"))
-    edits = repeated_lines(docs, block_words).select(
-        F.col("doc_id").alias(key), F.col("lines").alias(gone))
-    kept = F.filter(F.split("text", "\n", -1),
-                    lambda _, i: ~F.array_contains(gone, i))
-    return (docs.join(edits, F.col("doc_id") == F.col(key), "left")
-            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text"))
-                        .otherwise(F.array_join(kept, "\n")))
-            .withColumn(removed, F.coalesce(F.size(gone), F.lit(0)))
-            .drop(gone, key))
+
+    def edited(docs: DataFrame) -> DataFrame:
+        edits = repeated_lines(docs, block_words).select(
+            F.col("doc_id").alias(key), F.col("lines").alias(gone))
+        kept = F.filter(F.split("text", "\n", -1),
+                        lambda _, i: ~F.array_contains(gone, i))
+        return (docs.join(edits, F.col("doc_id") == F.col(key), "left")
+                .withColumn("text", F.when(F.col(gone).isNull(), F.col("text"))
+                            .otherwise(F.array_join(kept, "\n")))
+                .withColumn(removed, F.coalesce(F.size(gone), F.lit(0)))
+                .drop(gone, key))
+
+    return with_ids(docs, edited)

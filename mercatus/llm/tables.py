@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,34 @@ def unused_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def with_ids(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which tells documents apart by ``doc_id``, to all rows.
+
+    Meanwhile a row without an id has one made from its text, and so has a row
+    whose id also stands on another text, but for the text of least hash. Made
+    ids lie above usual ones, so that such rows count as later documents, and
+    rows with equal ids and texts share one. ``step`` must keep extra columns.
+    """
+    own, text, least = (unused_name(docs, x) for x in ("own_id", "hash", "least"))
+    value = F.xxhash64("text")
+    shared = saved(docs.where("doc_id is not null").groupBy(
+        F.col("doc_id").alias(own)).agg(
+        F.min(value).alias(least), F.max(value).alias(text)).where(
+        F.col(least) != F.col(text)).drop(text), "shared-ids")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(
+        F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    if docs.schema["doc_id"].dataType.simpleString() == "string":
+        made = made.cast("string")
+    keyed = docs.withColumn(text, F.coalesce("doc_id", made))
+    if shared.take(1):
+        keyed = docs.join(shared, F.col("doc_id") == F.col(own), "left").withColumn(
+            text, F.when(F.col(least) != value, made).otherwise(
+                F.coalesce("doc_id", made))).drop(own, least)
+    keyed = keyed.withColumn(own, F.col("doc_id")).withColumn(
+        "doc_id", F.col(text)).drop(text)
+    return step(keyed).withColumn("doc_id", F.col(own)).drop(own)
+
+
 def running_totals(df: DataFrame, group: str, key: str, value: Column,
                    total: str) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the rows of the same group that
