@@ -13,22 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercatus.llm import bpe, jobs, lines, minhash, mixing, quality
-from mercatus.llm.tables import read, saved, unused_name
-
-
-def with_ids(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step``, which tells documents apart by ``doc_id``, to all rows.
-
-    Meanwhile rows without an id have one made from their text, above usual ids,
-    so that they count as later documents and only equal texts share one.
-    """
-    own = unused_name(docs, "own_id")
-    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    if docs.schema["doc_id"].dataType.simpleString() == "string":
-        made = made.cast("string")
-    filled = docs.withColumn(own, F.col("doc_id")).withColumn(
-        "doc_id", F.coalesce("doc_id", made))
-    return step(filled).withColumn("doc_id", F.col(own)).drop(own)
+from mercatus.llm.tables import read, saved, unused_name, with_ids
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
