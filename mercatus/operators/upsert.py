@@ -56,8 +56,15 @@ def merge_by_order(spark: SparkSession, base: str, batch_master: DataFrame,
     months = {r[0] for r in rows.select(PART_COLUMN).distinct().collect()}
     current = read_master(spark, base, rows.schema)
     if current is not None:
-        months |= {r[0] for r in current.join(touched, "order_id", "left_semi")
-                   .select(PART_COLUMN).distinct().collect()}
+        # Hashes of the ids move instead of the ids; two ids with one hash only
+        # cause a month to be written again with the same rows.
+        mark = F.xxhash64("order_id").alias("mark")
+        months |= {r[0] for r in current.select(PART_COLUMN, mark).join(
+            rows.select(mark).distinct(), "mark", "left_semi")
+            .select(PART_COLUMN).distinct().collect()}
+    if len(months) == 1 and not parts.keys() & {m.isoformat() for m in months}:
+        # The first rows of a month: the written batch is the month's folder.
+        parts[months.pop().isoformat()] = staged
     for month in sorted(months):
         key = month.isoformat()
         kept = rows.limit(0)
