@@ -3,13 +3,14 @@
 import pytest
 
 from conftest import data_dir
-from mercatus.plans import model_jobs
+from mercatus.plans import model_jobs, segment_jobs
 
 RAW = ("market_orders", "order_items", "order_payments", "customers")
 
 
 @pytest.mark.parametrize("job", [
-    model_jobs.delivery_feature_table])
+    model_jobs.delivery_feature_table,
+    segment_jobs.segment_sample])
 def test_result_does_not_read_raw_tables_again(spark, job):
     read = job(spark, data_dir("sf0.001")).inputFiles()
     assert read and not [f for f in read if any(f"/{t}.parquet" in f for t in RAW)]
