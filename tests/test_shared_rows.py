@@ -11,7 +11,8 @@ RAW = ("market_orders", "order_items", "order_payments", "customers")
 @pytest.mark.parametrize("job", [
     model_jobs.delivery_feature_table,
     segment_jobs.segment_sample,
-    segment_jobs.segment_spend_map])
+    segment_jobs.segment_spend_map,
+    segment_jobs.segment_summary])
 def test_result_does_not_read_raw_tables_again(spark, job):
     read = job(spark, data_dir("sf0.001")).inputFiles()
     assert read and not [f for f in read if any(f"/{t}.parquet" in f for t in RAW)]
