@@ -13,7 +13,8 @@ RAW = ("market_orders", "order_items", "order_payments", "customers")
     segment_jobs.segment_sample,
     segment_jobs.segment_spend_map,
     segment_jobs.segment_summary,
-    segment_jobs.segment_value_at_risk])
+    segment_jobs.segment_value_at_risk,
+    segment_jobs.segment_drilldown])
 def test_result_does_not_read_raw_tables_again(spark, job):
     read = job(spark, data_dir("sf0.001")).inputFiles()
     assert read and not [f for f in read if any(f"/{t}.parquet" in f for t in RAW)]
