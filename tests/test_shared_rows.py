@@ -23,7 +23,9 @@ def test_result_does_not_read_raw_tables_again(spark, job):
 
 @pytest.mark.parametrize("report,module,operators", [
     (report_jobs.geography_report, geography,
-     ["state_revenue", "state_late_rate", "state_scorecard", "route_flows"])])
+     ["state_revenue", "state_late_rate", "state_scorecard", "route_flows"]),
+    (report_jobs.revenue_report, revenue,
+     ["monthly_gmv", "category_revenue", "lorenz_curve"])])
 def test_report_computes_each_shared_panel_once(spark, monkeypatch, report,
                                                 module, operators):
     calls = []
