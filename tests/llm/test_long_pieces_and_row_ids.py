@@ -52,6 +52,22 @@ def test_stretches_of_periodic_text_fit_together(ranks, library):
             library.encode_ordinary(piece))
 
 
+def test_texts_are_encoded_without_moving_them(spark, monkeypatch):
+    """Also when a task forgets pieces and hands on a part of a batch."""
+    monkeypatch.setattr(bpe, "PIECES_HELD", 3)
+    monkeypatch.setattr(bpe, "TEXT_HELD", 20)
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"abc": 257}
+    texts = ["abc ab", None, "ab cab abcab", "", "b a c abab"] * 5
+    out = bpe.encode(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id int, text string").coalesce(1), ranks)
+    assert "Exchange" not in out._jdf.queryExecution().toString()
+    found = {r.doc_id: r.ids for r in out.collect()}
+    assert found == {i: {
+        "abc ab": [257, 32, 256], "ab cab abcab": [256, 32, 99, 256, 32, 257, 256],
+        "b a c abab": [98, 32, 97, 32, 99, 32, 256, 256]}.get(t, [])
+        for i, t in enumerate(texts)}
+
+
 PASSAGE = "a passage of six plain words"
 
 
