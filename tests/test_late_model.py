@@ -57,9 +57,13 @@ def test_monthly_metrics(spark):
             if late else None)
 
 
-def test_backtest_covers_every_later_order(spark):
+def test_backtest_covers_every_later_order(spark, monkeypatch):
     path = data_dir("odd")
+    found, features = [], X.features_as_known
+    monkeypatch.setattr(X, "features_as_known",
+                        lambda *args: found.append(args) or features(*args))
     got = model_jobs.late_model_backtest(spark, path).collect()
+    assert len(found) == 1  # Both parts share one look at past deliveries.
     later = model_jobs.training_orders(spark, path).where(
         F.col("purchase_ts") >= SETTINGS.backtest_cutoff)
     assert sum(r.orders for r in got) == later.count()
