master_upsert_by_order: search the master once for all batches

Symptom: merging a run of monthly batches read the whole merged master again for every batch, so rows read grew with batches times master size.
Evidence: over 0.10 GB the query read 11,890,188 rows, with 122 exchanges and 38 broadcast joins in its plans; most scans only looked for the months that hold older rows of a batch's orders.
Fix: write all pending batches first, find the months that each one touches in one pass over them and the current master, then merge and commit them one by one as before. A run stopped before its first merge writes its batches again.
Effect: at 1 GB of input CPU 1278 -> 1110 s, shuffle 4.52 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.89 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 4298 -> 3998 s, shuffle 30.40 -> 30.49 GB, spill 0.00 -> 0.00 GB, read 35.68 -> 23.09 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 1 GB of input CPU 1241 -> 1090 s, shuffle 4.42 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 3.81 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,49 +38,90 @@ def read_master(spark: SparkSession, base: str, schema=None) -> DataFrame | None
     return reader.parquet(*parts.values()).select(*MASTER_COLUMNS)
 
 
+def _written(spark: SparkSession, base: str, batch_master: DataFrame) -> str:
+    """The folder to which the batch was written. Later steps scan it instead of
+    rebuilding the batch from the raw tables, and it stays as the record of what
+    the batch held."""
+    folder = f"{base}/_batches/v-{uuid.uuid4().hex}"
+    batch_master.select(*MASTER_COLUMNS).write.mode("errorifexists") \
+        .parquet(folder)
+    return folder
+
+
+def _months_to_write(spark: SparkSession, base: str, folders: list[str]
+                     ) -> tuple[dict[str, set], dict[str, set]]:
+    """For each written batch, by folder name: the months of its rows, and the
+    months where other rows of its orders are or may be once it is merged.
+
+    All batches are looked up together, so the master is read once however many
+    there are. Hashes of the ids move instead of the ids; two ids with one hash
+    only cause a month to be written again with the same rows.
+    """
+    mark = F.xxhash64("order_id").alias("mark")
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("batch")
+    batches = spark.read.parquet(*folders)
+    rows = batches.select(folder, PART_COLUMN, mark)
+    current = read_master(spark, base, batches.schema)
+    places = rows
+    if current is not None:
+        places = rows.unionByName(
+            current.select(F.lit(None).cast("string").alias("batch"), PART_COLUMN,
+                           mark).join(rows.select("mark").distinct(), "mark",
+                                      "left_semi"))
+    # Most orders stay in one month, which is that of the batch's own rows.
+    moved = places.groupBy("mark").agg(
+        F.collect_set("batch").alias("batches"),
+        F.collect_set(PART_COLUMN).alias("months")).where(F.size("months") > 1)
+    moved = moved.select(F.explode("batches").alias("batch"), "months").select(
+        "batch", F.explode("months"))
+
+    def by_batch(pairs: DataFrame) -> dict[str, set]:
+        # Bounded by the batches and the calendar, not by the data.
+        out = {path.rpartition("/")[2]: set() for path in folders}
+        for batch, month in pairs.distinct().collect():
+            out[batch].add(month)
+        return out
+
+    return by_batch(rows.select("batch", PART_COLUMN)), by_batch(moved)
+
+
+def _merge_written(spark: SparkSession, base: str,
+                   batches: list[tuple[str, str]]) -> dict:
+    """Merge written batches (key and folder) in order, one commit for each."""
+    own, others = _months_to_write(spark, base, [path for _, path in batches])
+    for batch_key, staged in batches:
+        state = master_state(spark, base)
+        parts = dict(state["parts"])
+        rows = spark.read.parquet(staged)
+        touched = rows.select("order_id").distinct()
+        name = staged.rpartition("/")[2]
+        months = own[name] | {m for m in others[name] if m.isoformat() in parts}
+        if len(months) == 1 and not parts.keys() & {m.isoformat() for m in months}:
+            # The first rows of a month: the written batch is the month's folder.
+            parts[months.pop().isoformat()] = staged
+        for month in sorted(months):
+            key = month.isoformat()
+            kept = rows.limit(0)
+            if key in parts:
+                kept = (spark.read.schema(rows.schema).parquet(parts[key])
+                        .select(*MASTER_COLUMNS)
+                        .join(touched, "order_id", "left_anti"))
+            merged = kept.unionByName(rows.filter(F.col(PART_COLUMN) == month))
+            path = f"{base}/{PART_COLUMN}={key}/v-{uuid.uuid4().hex}"
+            merged.write.mode("errorifexists").parquet(path)
+            parts[key] = path
+        record = {"parts": parts, "applied": state["applied"] + [batch_key],
+                  "batch": staged}
+        commit(spark, base, f"batch-{batch_key}", record)
+    return record
+
+
 def merge_by_order(spark: SparkSession, base: str, batch_master: DataFrame,
                    batch_key: str) -> dict:
     """Replace the master rows of every order in ``batch_master`` (master
     rows built from the batch) and record ``batch_key`` as applied."""
-    state = master_state(spark, base)
-    parts = dict(state["parts"])
-    # The batch is written once and read back, so the steps below (touched
-    # months, touched orders, the rows of each month) scan the written batch
-    # instead of rebuilding it from the raw tables; the folder stays as the
-    # record of what the batch held.
-    staged = f"{base}/_batches/v-{uuid.uuid4().hex}"
-    batch_master.select(*MASTER_COLUMNS).write.mode("errorifexists") \
-        .parquet(staged)
-    rows = spark.read.parquet(staged)
-    touched = rows.select("order_id").distinct()
-    # Month lists are bounded by the calendar, not by the data.
-    months = {r[0] for r in rows.select(PART_COLUMN).distinct().collect()}
-    current = read_master(spark, base, rows.schema)
-    if current is not None:
-        # Hashes of the ids move instead of the ids; two ids with one hash only
-        # cause a month to be written again with the same rows.
-        mark = F.xxhash64("order_id").alias("mark")
-        months |= {r[0] for r in current.select(PART_COLUMN, mark).join(
-            rows.select(mark).distinct(), "mark", "left_semi")
-            .select(PART_COLUMN).distinct().collect()}
-    if len(months) == 1 and not parts.keys() & {m.isoformat() for m in months}:
-        # The first rows of a month: the written batch is the month's folder.
-        parts[months.pop().isoformat()] = staged
-    for month in sorted(months):
-        key = month.isoformat()
-        kept = rows.limit(0)
-        if key in parts:
-            kept = (spark.read.schema(rows.schema).parquet(parts[key])
-                    .select(*MASTER_COLUMNS)
-                    .join(touched, "order_id", "left_anti"))
-        merged = kept.unionByName(rows.filter(F.col(PART_COLUMN) == month))
-        path = f"{base}/{PART_COLUMN}={key}/v-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(path)
-        parts[key] = path
-    record = {"parts": parts, "applied": state["applied"] + [batch_key],
-              "batch": staged}
-    commit(spark, base, f"batch-{batch_key}", record)
-    return record
+    return _merge_written(spark, base,
+                          [(batch_key, _written(spark, base, batch_master))])
 
 
 def merge_changed_batches(
@@ -93,14 +135,17 @@ def merge_changed_batches(
     under its name had the same mark, so a stopped run goes on where it ended,
     and batches added or changed later are merged wherever they stand in the
     list.  ``stop_after`` ends the run after so many merges.
+
+    All these batches are written before the first is merged, so that the master
+    is searched for their orders once and not for each batch. A run stopped
+    before its first merge starts again with the same batches.
     """
     last = dict(key.rpartition(":")[::2]
                 for key in master_state(spark, base)["applied"])
-    merged = 0
-    for name, mark, rows in batches:
-        if merged == stop_after:
-            break
-        if last.get(name) != mark:
-            merge_by_order(spark, base, rows(), f"{name}:{mark}")
-            merged += 1
-    return merged
+    pending = ((name, mark, rows) for name, mark, rows in batches
+               if last.get(name) != mark)
+    written = [(f"{name}:{mark}", _written(spark, base, rows()))
+               for name, mark, rows in islice(pending, stop_after)]
+    if written:
+        _merge_written(spark, base, written)
+    return len(written)
