op5_cover_tree_dedup: do less work per pair of vector blocks

Symptom: comparing blocks of vectors took most of the query's CPU, much of it outside the products themselves.
Evidence: over 51,282 vectors Python used 1,129 CPU s a GB; profiling one pair of blocks showed integer sums over every compared pair, though few are near, and cover trees that copied all remaining points for each new ball.
Fix: sum weights only for points that are near another one, and copy the points of a ball again only when half of them are dealt. Trees and links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 347 -> 303 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9930 -> 4488 s, shuffle 28.21 -> 28.21 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 77 -> 79 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 0.6 GB of input CPU 340 -> 317 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -39,6 +39,26 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
+def cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Deal all points to balls around some of them: the positions in each ball,
+    or no balls if more than a sixteenth of the points would be centres."""
+    most = len(points) // 16
+    balls: list[np.ndarray] = []
+    at, free = np.arange(len(points)), np.ones(len(points), bool)
+    while free.any():
+        if len(balls) > most:
+            return []
+        first = free.argmax()
+        near = free & (_distances(points, points[first:first + 1])[:, 0] <= radius)
+        near[first] = True
+        balls.append(at[near])
+        free &= ~near
+        # Copying the points that are left costs more than measuring some in vain.
+        if 2 * free.sum() < len(free):
+            at, points, free = at[free], points[free], np.ones(free.sum(), bool)
+    return balls
+
+
 class CoverTree:
     """Balls over unit vectors; each level halves the radius of the one above.
 
@@ -58,16 +78,10 @@ class CoverTree:
         self.nodes.append((points[own[0]], float(away.max()), own, children))
         while len(own) > LEAF and radius > _SLACK:
             radius /= 2
-            balls, rest = [], own
-            while len(rest) and len(balls) <= len(own) // 16:
-                near = _distances(points[rest], points[rest[:1]])[:, 0] <= radius
-                near[0] = True
-                balls.append(rest[near])
-                rest = rest[~near]
-            if len(rest):
-                break
+            balls = cover(points[own], radius)
             if len(balls) > 1:
-                children += [self._add(points, x, radius) for x in balls]
+                children += [self._add(points, own[x], radius) for x in balls]
+            if len(balls) != 1:
                 break
         return at
 
@@ -115,10 +129,13 @@ def link(left: np.ndarray, right: np.ndarray | None, weights: np.ndarray,
             near = points[rows] @ points[b].T >= cosine
             if own:
                 near[np.arange(len(rows)), np.arange(at, at + len(rows))] = False
+            # Most points are near no other, and add nothing to the sums.
+            some = near.any(1)
+            rows, near = rows[some], near[some]
             linked[rows] += near @ weights[b]
             if not own:
                 linked[b] += weights[rows] @ near
-            for i in np.flatnonzero(near.any(1)):
+            for i in range(len(rows)):
                 parts = np.unique(np.append(label[b[near[i]]], label[rows[i]]))
                 if len(parts) > 1:
                     label[np.isin(label, parts)] = parts[0]
