op5_cover_tree_dedup: sort by hashes when joining equal vectors

Symptom: finding the group of each vector at the end took about as much JVM CPU as all other joins together.
Evidence: the join on whole vectors sorted arrays, and its plan normalised both arrays again in every comparison; over 51,282 vectors the stage took 6 s of JVM CPU.
Fix: join on a hash of the vector first and on the vector itself second, so that a sort compares numbers and looks at arrays only where hashes are equal. Vectors that differ in the sign of a zero still count as equal.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 347 -> 303 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9930 -> 4488 s, shuffle 28.21 -> 28.21 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 77 -> 79 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 0.6 GB of input CPU 340 -> 317 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -241,7 +241,9 @@ def near_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:
              .join(groups, F.col("id") == F.col("node"), "left")
              .select(F.col("vector").alias("equal"), "weight", "links",
                      F.coalesce("component", "id").alias("component")))
-    placed_ids = rows.join(known, F.col("vector") == F.col("equal")).select(
+    # Numbers are sorted much faster than arrays, so the join starts with hashes.
+    placed_ids = rows.join(known, (F.xxhash64("vector") == F.xxhash64("equal"))
+                           & (F.col("vector") == F.col("equal"))).select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"),
         "component").dropDuplicates(["id"])
     component = F.coalesce("component", "vec_id")

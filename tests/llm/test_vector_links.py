@@ -41,3 +41,19 @@ def test_cover_deals_every_point_once(points):
     assert cosine.cover(points, 0.01) == []
     assert [list(x) for x in cosine.cover(points[:1], 0.01)] == [[0]]
     assert [len(x) for x in cosine.cover(points, 2.0)] == [len(points)]
+
+
+def test_copies_are_found_whatever_the_sign_of_their_zeros(spark):
+    """A repeated id and a vector that is null keep their rows."""
+    table = spark.createDataFrame(
+        [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, -0.0]), (4, None),
+         (5, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [1.0, 0.0])],
+        "vec_id long, embedding array<double>")
+    found = cosine.near_vectors(table)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, 1, True), (2, 1, 1, False), (3, 2, 3, True), (4, 0, 4, True),
+        (5, 2, 3, False), (5, 2, 3, False), (None, 0, None, None)], key=str)
+    # Comparing arrays for each step of a sort is slow; hashes come first.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Join [" in line and "vector" in line]
+    assert keys and all("Join [xxhash64(vector" in line for line in keys)
